@@ -23,6 +23,19 @@ from ..sources.pages import page_failures, page_payloads, pages_to_extracts
 BATCH_ID_SHIFT = 40
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of a Parquet folder, or of a single Parquet file (watched in its folder)."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        parent = path.rstrip("/").rsplit("/", 1)[0]
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
+
+
 class IncrementalLoad:
     """Streaming load of landed extract lines into the partitioned fact table.
 
@@ -54,10 +67,8 @@ class IncrementalLoad:
 
     def run(self, spark: SparkSession, source_path: str, schema: StructType, max_files_per_trigger: int | None = None):
         """Process everything available now, then stop; call again to resume."""
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(source_path).select("folder", "file_name", "saved_at", "line_no", "line")
+        stream = parquet_stream(spark, source_path, schema, max_files_per_trigger)
+        stream = stream.select("folder", "file_name", "saved_at", "line_no", "line")
         q = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint)
@@ -91,10 +102,8 @@ class IncrementalPages:
         page_failures(payloads).write.mode("overwrite").parquet(f"{self.failures}/batch={batch_id}")
 
     def run(self, spark: SparkSession, source_path: str, schema: StructType, max_files_per_trigger: int | None = None):
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(source_path).select("page_id", "period", "measure", "fetched_at", "html")
+        stream = parquet_stream(spark, source_path, schema, max_files_per_trigger)
+        stream = stream.select("page_id", "period", "measure", "fetched_at", "html")
         q = (
             stream.dropDuplicates(["page_id"])
             .writeStream.foreachBatch(self.process)
