@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space of any kind, as the extracts carry it: ASCII blanks, the
-# non-breaking space, the other Unicode space separators and the byte-order mark.
-WS_CLASS = "[\\s\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000\\uFEFF]"
+# White space of any kind, as the extracts carry it: tab, line feed, vertical
+# tab, form feed, carriage return, space, the non-breaking space, the other
+# Unicode space separators, the line and paragraph separators and the BOM.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
+    "\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
+WS_CLASS = "[\\t\\n\\x0B\\f\\r \\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000\\uFEFF]"
 
 # One cell of a ';' line followed by its separator.  A cell is a run of quoted
 # segments (where ';' is text and a doubled quote is a quote) and plain
@@ -29,7 +34,7 @@ def col_(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Trim white space of any kind (non-breaking and BOM included) at both ends."""
-    return F.regexp_replace(col_(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(col_(c), F.lit(WS_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -39,13 +44,16 @@ def is_blank(c: Column | str) -> Column:
 
 def clean_line(c: Column | str) -> Column:
     """A saved line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(col_(c), "^\\uFEFF", ""), "\\r$", "")
+    line = col_(c)
+    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)).otherwise(line)
+    return F.when(no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def unquote_cell(c: Column | str) -> Column:
     """Remove enclosing quotes of every quoted segment, undouble inner quotes, trim."""
-    unq = F.replace(F.regexp_replace(col_(c), QUOTED_SEGMENT, "$1"), F.lit('""'), F.lit('"'))
-    return trim_ws(unq)
+    v = col_(c)
+    unq = F.replace(F.regexp_replace(v, QUOTED_SEGMENT, "$1"), F.lit('""'), F.lit('"'))
+    return trim_ws(F.when(v.contains('"'), unq).otherwise(v))
 
 
 def split_cells(c: Column | str) -> Column:

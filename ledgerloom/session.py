@@ -68,15 +68,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def measured_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES):
+    """Materialize ``df`` and measure it: ``(frame, fits)`` where ``fits`` means it may be broadcast."""
+    small = materialize(df)
+    stats = small.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(F.to_json(F.struct(*small.columns)))).alias("b")).first()
+    rows, size = int(stats["n"] or 0), int(stats["b"] or 0)
+    return small, rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if(df: DataFrame, fits: bool) -> DataFrame:
+    """Broadcast hint for a side measured small; otherwise leave the join to a shuffle join."""
+    return F.broadcast(df) if fits else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES):
     """Materialize ``df`` and mark it for broadcast if it is measured small enough.
 
     Returns ``(frame, broadcast_used)``.  Beyond the limits the frame is
-    returned as is, so joins fall back to a shuffle join.
+    returned as is, so joins fall back to a shuffle join (with adaptive skew
+    handling).
     """
-    small = materialize(df)
-    stats = small.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(F.to_json(F.struct(*small.columns)))).alias("b")).first()
-    rows, size = int(stats["n"] or 0), int(stats["b"] or 0)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(small), True
-    return small, False
+    small, fits = measured_small(df, max_rows, max_bytes)
+    return broadcast_if(small, fits), fits

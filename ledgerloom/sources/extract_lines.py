@@ -34,7 +34,7 @@ from ..functions.labels import (
     year_from_name,
 )
 from ..functions.text import clean_line, is_blank, split_cells
-from ..session import bounded_broadcast
+from ..session import broadcast_if, measured_small
 
 FILE_KEYS = ["folder", "file_name"]
 VERSION_KEYS = ["folder", "file_name", "saved_at"]
@@ -141,14 +141,18 @@ def bind_lines(clean: DataFrame, selected: DataFrame, include_header: bool = Fal
     Copies of a line (same version and line_no) are kept once.  Blank lines
     are dropped; ``include_header`` keeps the header line too.
     """
-    small, _ = bounded_broadcast(selected)
-    lines = clean.filter("filled").join(small, VERSION_KEYS, "inner")
+    small, fits = measured_small(selected)
+    slim = broadcast_if(small.select(*VERSION_KEYS, "header_line_no", "buckets"), fits)
+    lines = clean.filter("filled").join(slim, VERSION_KEYS, "inner")
     first = F.col("line_no") >= F.col("header_line_no") if include_header else F.col("line_no") > F.col("header_line_no")
     lines = lines.filter(first).withColumn("bucket", F.pmod(F.xxhash64("line_no"), F.col("buckets")).cast("int"))
-    # The shuffle that drops copies is keyed by file and salt bucket, which also
-    # satisfies the dedup's clustering, so there is no second exchange.
-    lines = lines.repartition("folder", "file_name", "bucket").dropDuplicates(LINE_KEYS + ["bucket"])
-    return lines.withColumn("cells", split_cells("text"))
+    # The shuffle that drops copies is keyed by file and salt bucket; the
+    # distinct's grouping contains those keys, so it needs no second exchange.
+    lines = lines.repartition("folder", "file_name", "bucket").select(*LINE_KEYS, "bucket", "text").distinct()
+    lines = lines.join(broadcast_if(small.drop("header_text"), fits), VERSION_KEYS, "inner")
+    # Split inside a generator: later filters on entity fields then read the
+    # split cells instead of having the split inlined into each condition.
+    return lines.select("*", F.inline(F.array(F.struct(split_cells("text").alias("cells")))))
 
 
 def with_entity(lines: DataFrame) -> DataFrame:
