@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.labels import MEASURES
 from ..functions.numbers import SUM_TYPE, mean_half_up
 
-ENTITY_PAIR = F.struct("entity_code", "entity_name")
+
+
+def entity_pair():
+    """The (code, name) pair that tells entities apart, NULLs included."""
+    return F.struct("entity_code", "entity_name")
 
 
 def filter_periods(df: DataFrame, years: Iterable[int] | None = None, months=(1, 12), exclude_years=()) -> DataFrame:
@@ -51,7 +55,7 @@ def monthly_series(facts: DataFrame) -> DataFrame:
     return (
         f.groupBy("period")
         .agg(
-            F.count_distinct(ENTITY_PAIR).alias("entities"),
+            F.count_distinct(entity_pair()).alias("entities"),
             F.sum("quantity").alias("quantity"),
             F.sum("amount").cast(SUM_TYPE).alias("amount"),
         )
@@ -117,7 +121,7 @@ def period_category_summary(facts: DataFrame) -> DataFrame:
     """Per period and category: entities present, both sums and half-up rounded per-entity averages."""
     f = facts.filter(F.col("measure").isin(*MEASURES))
     s = f.groupBy("period", "category").agg(
-        F.count_distinct(ENTITY_PAIR).alias("entities"),
+        F.count_distinct(entity_pair()).alias("entities"),
         F.sum("quantity").alias("quantity"),
         F.sum("amount").cast(SUM_TYPE).alias("amount"),
         F.count("quantity").alias("nq"),
