@@ -18,13 +18,14 @@ SUM_TYPE = "decimal(28,2)"
 NUMERAL_RE = "^-?[0-9]+(\\.[0-9]{1,2})?$"
 
 
-def parse_br_null(c: Column | str) -> Column:
+def parse_br_null(c: Column | str, trimmed: bool = False) -> Column:
     """Brazilian numeral -> decimal(18,2); blanks, '-', junk and overflow give NULL.
 
     Every '.' is deleted and ',' becomes '.', so ``1.5`` reads as 15, as the
-    remote extracts mean it.
+    remote extracts mean it.  ``trimmed`` skips the trim for cells already
+    trimmed by the line split.
     """
-    converted = F.translate(trim_ws(c), ",.", ".")
+    converted = F.translate(col_(c) if trimmed else trim_ws(c), ",.", ".")
     return F.when(converted.rlike(NUMERAL_RE), converted.try_cast(VALUE_TYPE))
 
 

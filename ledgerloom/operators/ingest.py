@@ -78,16 +78,32 @@ def split_entity_labels(es: ExtractSet) -> DataFrame:
     )
 
 
+def cell_values(cols_filter) -> Column:
+    """Per line, the wanted header columns paired with the line's raw cell: array<struct<idx, header, role, raw>>.
+
+    Exploding this (instead of the header and indexing the line's cell array
+    afterwards) keeps each exploded row small: it carries its own cell only.
+    """
+    return F.transform(
+        F.filter("columns", cols_filter),
+        lambda c: F.struct(
+            c["idx"].alias("idx"), c["header"].alias("header"), c["role"].alias("role"),
+            F.get(F.col("cells"), c["idx"] - 1).alias("raw"),
+        ),
+    )
+
+
+def _numeric_role(c):
+    return (c["role"] == ROLE_CATEGORY) | (c["role"] == ROLE_TOTAL)
+
+
 def measure_cells(es: ExtractSet) -> DataFrame:
     """Category and Total cells of every data line of the chosen versions (one row per cell)."""
-    numeric = lambda c: (c["role"] == ROLE_CATEGORY) | (c["role"] == ROLE_TOTAL)
     return es.data_lines.select(
-        "folder", "file_name", "saved_at", "line_no", "cells",
-        F.explode(F.filter("columns", numeric)).alias("c"),
+        "folder", "file_name", "saved_at", "line_no", F.explode(cell_values(_numeric_role)).alias("c"),
     ).select(
         "folder", "file_name", "saved_at", "line_no",
-        F.col("c.idx").alias("col_no"), F.col("c.role").alias("role"),
-        F.get(F.col("cells"), F.col("c.idx") - 1).alias("raw"),
+        F.col("c.idx").alias("col_no"), F.col("c.role").alias("role"), F.col("c.raw").alias("raw"),
     )
 
 
@@ -116,13 +132,12 @@ def build_facts(es: ExtractSet, loaded_at=None, keep_margins: bool = False) -> D
     lines = es.data_lines
     if not keep_margins:
         lines = lines.filter(~F.col("is_footer"))
-    wanted = (lambda c: (c["role"] == ROLE_CATEGORY) | (c["role"] == ROLE_TOTAL)) if keep_margins else (
-        lambda c: c["role"] == ROLE_CATEGORY
-    )
+    wanted = _numeric_role if keep_margins else (lambda c: c["role"] == ROLE_CATEGORY)
     cells = lines.select(
-        "*", F.explode(F.filter("columns", wanted)).alias("c")
+        "id_base", "id_stride", "line_no", "period", "year", "month", "entity_code", "entity_name", "measure",
+        "source_file", F.explode(cell_values(wanted)).alias("c"),
     )
-    value = parse_br_null(F.get(F.col("cells"), F.col("c.idx") - 1))
+    value = parse_br_null(F.col("c.raw"), trimmed=True)
     measure = F.col("measure")
     return cells.select(
         (F.col("id_base") + F.col("line_no").cast("long") * F.col("id_stride") + F.col("c.idx")).alias("id"),

@@ -148,7 +148,11 @@ def bind_lines(clean: DataFrame, selected: DataFrame, include_header: bool = Fal
     lines = lines.filter(first).withColumn("bucket", F.pmod(F.xxhash64("line_no"), F.col("buckets")).cast("int"))
     # The shuffle that drops copies is keyed by file and salt bucket; the
     # distinct's grouping contains those keys, so it needs no second exchange.
-    lines = lines.repartition("folder", "file_name", "bucket").select(*LINE_KEYS, "bucket", "text").distinct()
+    # Its width is pinned to the shuffle setting: the work after it (splitting
+    # and parsing every cell) is CPU-heavy for its byte size, so byte-based
+    # coalescing would leave too few tasks.
+    width = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartition(width, "folder", "file_name", "bucket").select(*LINE_KEYS, "bucket", "text").distinct()
     lines = lines.join(broadcast_if(small.drop("header_text"), fits), VERSION_KEYS, "inner")
     # Split inside a generator: later filters on entity fields then read the
     # split cells instead of having the split inlined into each condition.
