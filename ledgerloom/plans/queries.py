@@ -9,17 +9,15 @@ the shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-import json
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.labels import AMOUNT, MEASURES, QUANTITY, period_label
+from ..functions.labels import QUANTITY, period_label
 from ..functions.numbers import format_grouped
 from ..operators import crosstab, distribution, growth, ingest, legacy, quality, ranking, summary
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources import pages as pg
 from ..sources.extract_lines import ExtractSet
 from . import coverage, load
@@ -55,6 +53,11 @@ def _panel(spark, base_dir) -> DataFrame:
     return ingest.build_panel(_facts(spark, base_dir))
 
 
+def _shared_panel(spark, base_dir) -> DataFrame:
+    """The panel written once to the checkpoint folder, for jobs that read it several times."""
+    return materialize(_panel(spark, base_dir))
+
+
 # ---------------------------------------------------------------- loading
 
 
@@ -221,12 +224,12 @@ def extract_then_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crosstab_margins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return crosstab.crosstab_margins(_panel(spark, base_dir)).drop("entity_margin", "category_margin")
+    return crosstab.crosstab_margins(_shared_panel(spark, base_dir)).drop("entity_margin", "category_margin")
 
 
 def write_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Render the cross-tab as extract files (one text folder per month and measure) and return the lines."""
-    lines = crosstab.extract_text_lines(crosstab.crosstab_margins(_panel(spark, base_dir)))
+    lines = crosstab.extract_text_lines(crosstab.crosstab_margins(_shared_panel(spark, base_dir)))
     out = new_work_dir(spark, "write_extracts")
     from ..plans.exports import write_extract_files
 
@@ -347,15 +350,15 @@ def complete_categories(spark: SparkSession, base_dir: str, base: int = BASE_YEA
 
 
 def comparable_growth(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
-    return growth.comparable_growth(_panel(spark, base_dir), base, comp)
+    return growth.comparable_growth(_shared_panel(spark, base_dir), base, comp)
 
 
 def growth_extremes(spark: SparkSession, base_dir: str, n: int = 8, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
-    return growth.growth_extremes(growth.comparable_growth(_panel(spark, base_dir), base, comp), n)
+    return growth.growth_extremes(growth.comparable_growth(_shared_panel(spark, base_dir), base, comp), n)
 
 
 def seasonality_index(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    return growth.seasonality_index(_panel(spark, base_dir), n)
+    return growth.seasonality_index(_shared_panel(spark, base_dir), n)
 
 
 def describe_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -405,7 +408,7 @@ def findings_digest(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, c
     from ..operators.report import findings
 
     es = extracts(spark, base_dir)
-    return findings(ingest.build_totals(es), ingest.build_panel(ingest.build_facts(es)), base, comp)
+    return findings(materialize(ingest.build_totals(es)), materialize(ingest.build_panel(ingest.build_facts(es))), base, comp)
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, years=None, n_categories: int = 10, n_entities: int = 15, n_extremes: int = 8, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
