@@ -136,3 +136,16 @@ def test_crosstab_margins_add_up(spark, es):
     assert j.filter(F.col("s") != F.col("value")).count() == 0
     grand = x.filter(F.col("entity_margin") & F.col("category_margin")).groupBy().agg(F.sum("value")).first()[0]
     assert grand == cells.groupBy().agg(F.sum("value")).first()[0]
+
+
+def test_written_lines_are_numbered_in_order(spark, es):
+    panel = ingest.build_panel(ingest.build_facts(es))
+    lines = crosstab.extract_text_lines(crosstab.crosstab_margins(panel)).collect()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, rows in by_file.items():
+        rows.sort()
+        assert [n for n, _ in rows] == list(range(1, len(rows) + 1)), name
+        assert rows[0][1].startswith("periodo;conteudo;Município;")
+        assert rows[-1][1].split(";")[2] == "Total"
