@@ -137,12 +137,16 @@ def scan_extracts(spark: SparkSession, base_dir: str, measure: str = QUANTITY) -
 
 
 def merge_into_loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The old long table after replacing every reloaded file's rows; written as a new snapshot."""
+    """The old long table after replacing every reloaded file's rows in place.
+
+    The export is first copied into a table partitioned by source file; the
+    upsert then replaces the reloaded files' partitions in one job commit.
+    """
     old = spark.read.parquet(loaded_rows_path(base_dir))
-    merged = load.merge_into_loaded_rows(extracts(spark, base_dir), old)
-    out = new_work_dir(spark, "loaded_rows")
-    merged.write.mode("overwrite").partitionBy("source_file").parquet(out)
-    return spark.read.parquet(out).select(*old.columns)
+    table = new_work_dir(spark, "loaded_rows")
+    old.write.mode("overwrite").partitionBy("source_file").parquet(table)
+    load.upsert_loaded_rows(extracts(spark, base_dir), table)
+    return spark.read.parquet(table).select(*old.columns)
 
 
 def export_facts_jdbc(spark: SparkSession, base_dir: str, url: str | None = None, table: str = "FACTS", batch_size: int = 500) -> DataFrame:

@@ -149,3 +149,15 @@ def test_written_lines_are_numbered_in_order(spark, es):
         assert [n for n, _ in rows] == list(range(1, len(rows) + 1)), name
         assert rows[0][1].startswith("periodo;conteudo;Município;")
         assert rows[-1][1].split(";")[2] == "Total"
+
+
+def test_upsert_in_place_twice_gives_same_rows(spark, es, small_dir):
+    table = tempfile.mkdtemp(prefix="ledgerloom-old-") + "/t"
+    old = spark.read.parquet(f"{small_dir}/loaded_rows.parquet")
+    old.write.partitionBy("source_file").parquet(table)
+    load.upsert_loaded_rows(es, table, loaded_at="2026-01-01 00:00:00")
+    first = bag(spark.read.parquet(table), old.columns)
+    load.upsert_loaded_rows(es, table, loaded_at="2026-01-01 00:00:00")
+    assert bag(spark.read.parquet(table), old.columns) == first
+    kept = old.filter(~F.col("source_file").isin([r.source_file for r in es.chosen.select("source_file").collect()]))
+    assert bag(kept, old.columns) - first == Counter()
