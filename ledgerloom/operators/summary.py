@@ -17,11 +17,6 @@ from ..functions.numbers import SUM_TYPE, mean_half_up
 
 
 
-def entity_pair():
-    """The (code, name) pair that tells entities apart, NULLs included."""
-    return F.struct("entity_code", "entity_name")
-
-
 def filter_periods(df: DataFrame, years: Iterable[int] | None = None, months=(1, 12), exclude_years=()) -> DataFrame:
     """Keep chosen years (None or empty = all), an inclusive month range, minus excluded years."""
     cond = F.col("month").between(months[0], months[1])
@@ -49,13 +44,28 @@ def monthly_summary(totals: DataFrame, years: Iterable[int] | None = None) -> Da
     )
 
 
+def _per_entity(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """First of two aggregation levels: one row per ``keys`` and entity, with sums and non-NULL counts.
+
+    Counting entities as rows of this level replaces a distinct count, which
+    Spark would run by duplicating every fact row (an Expand) before the shuffle.
+    """
+    return facts.filter(F.col("measure").isin(*MEASURES)).groupBy(*keys, "entity_code", "entity_name").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("amount").alias("amount"),
+        F.count("quantity").alias("nq"),
+        F.count("amount").alias("na"),
+        F.sum((F.col("amount") * 100).cast("long")).alias("amount_cents"),
+    )
+
+
 def monthly_series(facts: DataFrame) -> DataFrame:
     """Per month: reporting entities (code and name pairs) and both sums; one-measure months kept."""
-    f = facts.filter(F.col("measure").isin(*MEASURES))
     return (
-        f.groupBy("period")
+        _per_entity(facts, ["period"])
+        .groupBy("period")
         .agg(
-            F.count_distinct(entity_pair()).alias("entities"),
+            F.count(F.lit(1)).alias("entities"),
             F.sum("quantity").alias("quantity"),
             F.sum("amount").cast(SUM_TYPE).alias("amount"),
         )
@@ -119,14 +129,13 @@ def load_report(facts: DataFrame) -> DataFrame:
 
 def period_category_summary(facts: DataFrame) -> DataFrame:
     """Per period and category: entities present, both sums and half-up rounded per-entity averages."""
-    f = facts.filter(F.col("measure").isin(*MEASURES))
-    s = f.groupBy("period", "category").agg(
-        F.count_distinct(entity_pair()).alias("entities"),
+    s = _per_entity(facts, ["period", "category"]).groupBy("period", "category").agg(
+        F.count(F.lit(1)).alias("entities"),
         F.sum("quantity").alias("quantity"),
         F.sum("amount").cast(SUM_TYPE).alias("amount"),
-        F.count("quantity").alias("nq"),
-        F.count("amount").alias("na"),
-        F.sum((F.col("amount") * 100).cast("long")).alias("amount_cents"),
+        F.sum("nq").alias("nq"),
+        F.sum("na").alias("na"),
+        F.sum("amount_cents").alias("amount_cents"),
     )
     return s.select(
         "period", F.year("period").alias("year"), F.month("period").alias("month"), "category",
