@@ -34,7 +34,7 @@ from ..functions.labels import (
     year_from_name,
 )
 from ..functions.text import clean_line, is_blank, split_cells
-from ..session import broadcast_if, measured_small
+from ..session import broadcast_if, materialize, measured_small
 
 FILE_KEYS = ["folder", "file_name"]
 VERSION_KEYS = ["folder", "file_name", "saved_at"]
@@ -179,14 +179,14 @@ def with_entity(lines: DataFrame) -> DataFrame:
 class ExtractSet:
     """The landed lines with their versions, computed once and shared by the jobs.
 
-    All attributes are lazy DataFrames except the small version tables, which
-    are materialized when first used.
+    The small version table is checkpointed when first used (it is read by
+    several steps); the line-level frames stay lazy.
     """
 
     def __init__(self, lines: DataFrame):
         self.raw = lines
         self.clean = clean_lines(lines)
-        self.versions = describe_headers(file_versions(self.clean))
+        self._versions = None
         self._chosen = None
         self._data_lines = None
 
@@ -194,6 +194,13 @@ class ExtractSet:
     def from_path(cls, spark: SparkSession, path: str) -> "ExtractSet":
         return cls(read_extract_lines(spark, path))
 
+    @property
+    def versions(self) -> DataFrame:
+        """One row per saved version (a small table), computed once and checkpointed."""
+        if self._versions is None:
+            self._versions = materialize(describe_headers(file_versions(self.clean)))
+        return self._versions
+
     @property
     def chosen(self) -> DataFrame:
         """The version each file loads from (its latest loadable one), with id ranges."""
