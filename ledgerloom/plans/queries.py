@@ -197,13 +197,17 @@ def page_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pages_to_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Extract text per page, saved one folder per page, plus the failure list; returns the saved lines."""
+    """Extract text per page, saved as one text file per page named by measure and month, plus the failure list.
+
+    Returns the lines read back from the saved files.
+    """
+    from ..plans.exports import write_extract_files
+
     payloads = pg.page_payloads(_pages(spark, base_dir))
     out = new_work_dir(spark, "page_extracts")
-    lines = pg.pages_to_extracts(payloads)
-    lines.write.mode("overwrite").partitionBy("page_id").parquet(f"{out}/extracts")
+    write_extract_files(pg.pages_to_extracts(payloads), f"{out}/extracts", by=("page_id", "file_name"), small_files=True)
     pg.page_failures(payloads).write.mode("overwrite").parquet(f"{out}/failures")
-    return spark.read.parquet(f"{out}/extracts").select("page_id", "file_name", "line_no", "line")
+    return pg.read_page_extract_files(spark, f"{out}/extracts")
 
 
 def pages_to_extracts_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,11 +220,15 @@ def pages_to_extracts_incremental(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def extract_then_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pages -> extract files (written first) -> facts of those files."""
+    """Pages -> extract text files (written first) -> facts of those files, each page a landed folder."""
+    from ..plans.exports import write_extract_files
+
     out = new_work_dir(spark, "extract_then_load")
     payloads = pg.page_payloads(_pages(spark, base_dir))
-    pg.pages_to_extracts(payloads).write.mode("overwrite").parquet(f"{out}/extracts")
-    landed = pg.pages_as_landed_lines(spark.read.parquet(f"{out}/extracts"))
+    write_extract_files(pg.pages_to_extracts(payloads), f"{out}/extracts", by=("page_id", "file_name"), small_files=True)
+    saved = pg.read_page_extract_files(spark, f"{out}/extracts")
+    fetched = payloads.select("page_id", "fetched_at")
+    landed = pg.pages_as_landed_lines(saved.join(fetched, "page_id"))
     return ingest.build_facts(ExtractSet(landed))
 
 

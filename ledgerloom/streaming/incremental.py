@@ -39,12 +39,14 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files
 class IncrementalLoad:
     """Streaming load of landed extract lines into the partitioned fact table.
 
-    Every micro-batch is first staged (raw lines, partition ``batch=<id>``).
-    The files it touches are then rebuilt from all their staged lines: the
-    version each loads from is chosen again, and their fact partitions are
-    replaced by dynamic overwrite.  A version that arrives over several
-    micro-batches is simply rebuilt as its lines arrive; a later version that is
-    not loadable leaves the earlier rows in place.
+    Every micro-batch is first staged (raw lines appended, partitioned by
+    folder and file name).  The files it touches are then rebuilt from all
+    their staged lines, read through partition pruning: the version each loads
+    from is chosen again, and their fact partitions are replaced by dynamic
+    overwrite.  A version that arrives over several micro-batches is rebuilt
+    as its lines arrive; a later version that is not loadable leaves the
+    earlier rows in place.  A replayed micro-batch appends identical copies of
+    lines, which the load drops like any delivered-twice copy.
     """
 
     def __init__(self, root: str, loaded_at=None):
@@ -56,9 +58,9 @@ class IncrementalLoad:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.staging}/batch={batch_id}")
+        batch.write.mode("append").partitionBy(*FILE_KEYS).parquet(self.staging)
         touched, _ = bounded_broadcast(batch.select(*FILE_KEYS).distinct())
-        staged = spark.read.parquet(self.staging).drop("batch")
+        staged = spark.read.schema(batch.schema).parquet(self.staging)
         lines = staged.join(touched, FILE_KEYS, "left_semi")
         es = ExtractSet(lines)
         facts = ingest.build_facts(es, self.loaded_at)
