@@ -1,10 +1,11 @@
 """Incremental ingestion with Structured Streaming.
 
 Both jobs read their source as a stream, keep their progress in a streaming
-checkpoint, and write each micro-batch with ``foreachBatch`` into outputs keyed
-by the batch id, so a micro-batch that is replayed after a failure overwrites
-its own earlier output instead of adding to it.  Stopping and restarting at any
-point therefore neither loses nor doubles a row.
+checkpoint, and write each micro-batch with ``foreachBatch`` in a way that a
+micro-batch replayed after a failure cannot double: page outputs are keyed by
+the batch id and overwrite themselves, and staged lines of a replayed batch are
+identical copies that the load drops.  Stopping and restarting at any point
+therefore neither loses nor doubles a row.
 """
 
 from __future__ import annotations
