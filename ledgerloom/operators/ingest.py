@@ -78,33 +78,25 @@ def split_entity_labels(es: ExtractSet) -> DataFrame:
     )
 
 
-def cell_values(cols_filter) -> Column:
-    """Per line, the wanted header columns paired with the line's raw cell: array<struct<idx, header, role, raw>>.
+def explode_cells(lines: DataFrame, keep: list[str], roles: tuple[str, ...]) -> DataFrame:
+    """One row per header column with a role in ``roles`` and its raw cell (NULL past a short line's end).
 
-    Exploding this (instead of the header and indexing the line's cell array
-    afterwards) keeps each exploded row small: it carries its own cell only.
+    Header, roles and cells are zipped by position and exploded once; the
+    role test is an ordinary filter on the exploded rows, so no per-cell
+    lambda runs and each output row carries only its own cell.
     """
-    return F.transform(
-        F.filter("columns", cols_filter),
-        lambda c: F.struct(
-            c["idx"].alias("idx"), c["header"].alias("header"), c["role"].alias("role"),
-            F.get(F.col("cells"), c["idx"] - 1).alias("raw"),
-        ),
+    zipped = F.arrays_zip(F.col("header_cells").alias("header"), F.col("roles").alias("role"), F.col("cells").alias("raw"))
+    x = lines.select(*keep, F.posexplode(zipped).alias("pos", "c"))
+    return x.filter(F.col("c.role").isin(*roles)).select(
+        *keep, (F.col("pos") + 1).alias("idx"), F.col("c.header").alias("header"),
+        F.col("c.role").alias("role"), F.col("c.raw").alias("raw"),
     )
 
 
-def _numeric_role(c):
-    return (c["role"] == ROLE_CATEGORY) | (c["role"] == ROLE_TOTAL)
-
-
 def measure_cells(es: ExtractSet) -> DataFrame:
     """Category and Total cells of every data line of the chosen versions (one row per cell)."""
-    return es.data_lines.select(
-        "folder", "file_name", "saved_at", "line_no", F.explode(cell_values(_numeric_role)).alias("c"),
-    ).select(
-        "folder", "file_name", "saved_at", "line_no",
-        F.col("c.idx").alias("col_no"), F.col("c.role").alias("role"), F.col("c.raw").alias("raw"),
-    )
+    cells = explode_cells(es.data_lines, ["folder", "file_name", "saved_at", "line_no"], (ROLE_CATEGORY, ROLE_TOTAL))
+    return cells.select("folder", "file_name", "saved_at", "line_no", F.col("idx").alias("col_no"), "role", "raw")
 
 
 def parse_numbers(es: ExtractSet, zero: bool) -> DataFrame:
@@ -132,21 +124,19 @@ def build_facts(es: ExtractSet, loaded_at=None, keep_margins: bool = False) -> D
     lines = es.data_lines
     if not keep_margins:
         lines = lines.filter(~F.col("is_footer"))
-    wanted = _numeric_role if keep_margins else (lambda c: c["role"] == ROLE_CATEGORY)
-    cells = lines.select(
-        "id_base", "id_stride", "line_no", "period", "year", "month", "entity_code", "entity_name", "measure",
-        "source_file", F.explode(cell_values(wanted)).alias("c"),
-    )
-    value = parse_br_null(F.col("c.raw"), trimmed=True)
+    wanted = (ROLE_CATEGORY, ROLE_TOTAL) if keep_margins else (ROLE_CATEGORY,)
+    keep = ["id_base", "id_stride", "line_no", "period", "year", "month", "entity_code", "entity_name", "measure", "source_file"]
+    cells = explode_cells(lines, keep, wanted)
+    value = parse_br_null(F.col("raw"), trimmed=True)
     measure = F.col("measure")
     return cells.select(
-        (F.col("id_base") + F.col("line_no").cast("long") * F.col("id_stride") + F.col("c.idx")).alias("id"),
+        (F.col("id_base") + F.col("line_no").cast("long") * F.col("id_stride") + F.col("idx")).alias("id"),
         "period",
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         "entity_code",
         "entity_name",
-        F.col("c.header").alias("category"),
+        F.col("header").alias("category"),
         "measure",
         F.when(measure == QUANTITY, value.cast("long")).alias("quantity"),
         F.when(measure == AMOUNT, value).cast(VALUE_TYPE).alias("amount"),
