@@ -201,3 +201,32 @@ def totals(landed):
                 a = (a or Decimal(0)) + d
             acc[k] = (q, a)
     return acc
+
+
+def rejects(landed):
+    """(file_name, level, reason, line_no, col_no, raw) rows, as the quarantine rules state them."""
+    out = []
+    chosen = landed.chosen()
+    for (folder, name), saves in landed.files.items():
+        saved = chosen.get((folder, name), saves[-1])
+        key = (folder, name, saved)
+        if period_of(name) is None:
+            out.append((name, "file", "no_period", None, None, None))
+            continue
+        if len(landed.filled(key)) < 2:
+            out.append((name, "file", "empty", None, None, None))
+            continue
+        if measure_of(name) == "desconhecido":
+            out.append((name, "file", "unknown_measure", None, None, None))
+        for no, text, cells, header, roles in landed.data_lines(key):
+            if len(cells) < len(header):
+                out.append((name, "line", "short_line", no, None, text))
+            elif len(cells) > len(header):
+                out.append((name, "line", "long_line", no, None, text))
+            for i, r in enumerate(roles):
+                if r not in ("category", "total") or i >= len(cells):
+                    continue
+                raw = cells[i]
+                if trim(raw) != "" and raw != "-" and parse_null(raw) is None:
+                    out.append((name, "cell", "bad_number", no, i + 1, raw))
+    return out

@@ -58,3 +58,14 @@ def test_panel_merges_measures(spark, small_dir):
     f = facts.filter("measure in ('qtd_aprovada','valor_aprovado')").agg({"quantity": "sum", "amount": "sum"}).first()
     p = panel.agg({"quantity": "sum", "amount": "sum"}).first()
     assert f[0] == p[0] and f[1] == p[1]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_rejects_equal_brute_force(spark, which, request):
+    base = request.getfixturevalue(which)
+    es = ExtractSet.from_path(spark, f"{base}/extract_lines.parquet")
+    got = Counter(
+        (r.file_name, r.level, r.reason, r.line_no, r.col_no, r.raw) for r in ingest.quarantine_rejects(es).collect()
+    )
+    want = Counter(brute.rejects(brute.Landed(f"{base}/extract_lines.parquet")))
+    assert got == want
