@@ -37,16 +37,21 @@ def loaded_rows_path(base_dir: str) -> str:
     return f"{base_dir}/loaded_rows.parquet"
 
 
-def extracts(spark: SparkSession, base_dir: str) -> ExtractSet:
-    return ExtractSet.from_path(spark, lines_path(base_dir))
+def extracts(spark: SparkSession, base_dir: str, years=None) -> ExtractSet:
+    return ExtractSet.from_path(spark, lines_path(base_dir), years)
 
 
 def _facts(spark, base_dir) -> DataFrame:
     return ingest.build_facts(extracts(spark, base_dir))
 
 
-def _totals(spark, base_dir) -> DataFrame:
-    return ingest.build_totals(extracts(spark, base_dir))
+def _totals(spark, base_dir, years=None) -> DataFrame:
+    """Declared totals; with ``years`` only those years' files are read and parsed."""
+    return ingest.build_totals(extracts(spark, base_dir, years))
+
+
+def _years(year) -> list | None:
+    return None if year is None else [year]
 
 
 def _panel(spark, base_dir) -> DataFrame:
@@ -278,7 +283,7 @@ def legacy_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, base_dir: str, years=None) -> DataFrame:
-    return summary.monthly_summary(_totals(spark, base_dir), years)
+    return summary.monthly_summary(_totals(spark, base_dir, years), years)
 
 
 def monthly_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,11 +323,11 @@ def category_totals(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
 
 
 def entity_totals(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
-    return ranking.entity_totals(_totals(spark, base_dir), year, key="name")
+    return ranking.entity_totals(_totals(spark, base_dir, _years(year)), year, key="name")
 
 
 def entity_totals_by_code(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
-    return ranking.entity_totals(_totals(spark, base_dir), year, key="code")
+    return ranking.entity_totals(_totals(spark, base_dir, _years(year)), year, key="code")
 
 
 def top_categories(spark: SparkSession, base_dir: str, n: int = 10, year=None) -> DataFrame:
@@ -330,7 +335,7 @@ def top_categories(spark: SparkSession, base_dir: str, n: int = 10, year=None) -
 
 
 def top_entities(spark: SparkSession, base_dir: str, n: int = 15, year=None) -> DataFrame:
-    return ranking.top_entities(_totals(spark, base_dir), n, year)
+    return ranking.top_entities(_totals(spark, base_dir, _years(year)), n, year)
 
 
 def peak_period(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -346,7 +351,7 @@ def namesake_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def year_over_year(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
-    return growth.year_over_year(_totals(spark, base_dir), base, comp)
+    return growth.year_over_year(_totals(spark, base_dir, [base, comp]), base, comp)
 
 
 def category_growth(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
@@ -378,19 +383,19 @@ def describe_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def volume_bands(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
-    return distribution.volume_bands(ranking.entity_totals(_totals(spark, base_dir), year))
+    return distribution.volume_bands(ranking.entity_totals(_totals(spark, base_dir, _years(year)), year))
 
 
 def entity_percentiles(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
-    return distribution.entity_percentiles(ranking.entity_totals(_totals(spark, base_dir), year))
+    return distribution.entity_percentiles(ranking.entity_totals(_totals(spark, base_dir, _years(year)), year))
 
 
 def entity_percentiles_approx(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
-    return distribution.entity_percentiles_approx(ranking.entity_totals(_totals(spark, base_dir), year))
+    return distribution.entity_percentiles_approx(ranking.entity_totals(_totals(spark, base_dir, _years(year)), year))
 
 
 def box_stats(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
-    return distribution.box_stats(ranking.entity_totals(_totals(spark, base_dir), year))
+    return distribution.box_stats(ranking.entity_totals(_totals(spark, base_dir, _years(year)), year))
 
 
 def declared_total_check(spark: SparkSession, base_dir: str) -> DataFrame:

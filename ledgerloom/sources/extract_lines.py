@@ -183,16 +183,23 @@ class ExtractSet:
     several steps); the line-level frames stay lazy.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, years=None):
+        """``years`` restricts the load to files whose name's period falls in those years.
+
+        The year is read from the file name, so the restriction applies to
+        the small version table and drops other files' lines at the join,
+        before any line is split or parsed.
+        """
         self.raw = lines
+        self.years = sorted(set(years)) if years else None
         self.clean = clean_lines(lines)
         self._versions = None
         self._chosen = None
         self._data_lines = None
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str) -> "ExtractSet":
-        return cls(read_extract_lines(spark, path))
+    def from_path(cls, spark: SparkSession, path: str, years=None) -> "ExtractSet":
+        return cls(read_extract_lines(spark, path), years)
 
     @property
     def versions(self) -> DataFrame:
@@ -205,7 +212,10 @@ class ExtractSet:
     def chosen(self) -> DataFrame:
         """The version each file loads from (its latest loadable one), with id ranges."""
         if self._chosen is None:
-            self._chosen = with_id_base(self.versions.filter(F.col("load_rank") == 1))
+            chosen = self.versions.filter(F.col("load_rank") == 1)
+            if self.years:
+                chosen = chosen.filter(F.col("year").isin(self.years))
+            self._chosen = with_id_base(chosen)
         return self._chosen
 
     @property

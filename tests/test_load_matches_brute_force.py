@@ -69,3 +69,10 @@ def test_rejects_equal_brute_force(spark, which, request):
     )
     want = Counter(brute.rejects(brute.Landed(f"{base}/extract_lines.parquet")))
     assert got == want
+
+
+def test_year_restriction_equals_filter_after(spark, small_dir):
+    path = f"{small_dir}/extract_lines.parquet"
+    full = ingest.build_totals(ExtractSet.from_path(spark, path)).filter("year = 2025")
+    only = ingest.build_totals(ExtractSet.from_path(spark, path, years=[2025]))
+    assert Counter(map(tuple, full.collect())) == Counter(map(tuple, only.collect()))
