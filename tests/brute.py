@@ -230,3 +230,61 @@ def rejects(landed):
                 if trim(raw) != "" and raw != "-" and parse_null(raw) is None:
                     out.append((name, "cell", "bad_number", no, i + 1, raw))
     return out
+
+
+def _declared(cells, header, roles):
+    if "total" in roles:
+        i = roles.index("total")
+        return parse_zero(cells[i] if i < len(cells) else None)
+    return sum((parse_zero(cells[i] if i < len(cells) else None) for i, r in enumerate(roles) if r == "category"), Decimal(0))
+
+
+def declared_checks(landed):
+    out = []
+    for (folder, name), saved in landed.chosen().items():
+        if measure_of(name) == "desconhecido":
+            continue
+        for no, text, cells, header, roles in landed.data_lines((folder, name, saved)):
+            if "total" not in roles:
+                continue
+            _, _, code, ename, footer = line_entity(cells, header, roles)
+            if footer:
+                continue
+            declared = _declared(cells, header, roles)
+            computed = sum((parse_zero(cells[i] if i < len(cells) else None) for i, r in enumerate(roles) if r == "category"), Decimal(0))
+            if declared != computed:
+                out.append((folder, name, no, code, ename, declared, computed, declared - computed))
+    return out
+
+
+def revisions(landed):
+    out = []
+    for (folder, name), saves in landed.files.items():
+        if measure_of(name) == "desconhecido":
+            continue
+        ok = [s for s in saves if landed.loadable((folder, name, s))]
+        if len(ok) < 2:
+            continue
+        prev = None
+        for v, saved in enumerate(ok, start=1):
+            n, total = 0, Decimal(0)
+            for no, text, cells, header, roles in landed.data_lines((folder, name, saved)):
+                if line_entity(cells, header, roles)[4]:
+                    continue
+                n += 1
+                total += _declared(cells, header, roles)
+            out.append((folder, name, v, n, total, None if prev is None else total - prev))
+            prev = total
+    return out
+
+
+def cells_of_latest(landed):
+    out = []
+    for (folder, name), saves in landed.files.items():
+        key = (folder, name, saves[-1])
+        if len(landed.filled(key)) < 2:
+            continue
+        for no, text, cells, header, roles in landed.data_lines(key):
+            for i, h in enumerate(header):
+                out.append((folder, name, no, i + 1, h, cells[i] if i < len(cells) else None))
+    return out

@@ -76,3 +76,19 @@ def test_year_restriction_equals_filter_after(spark, small_dir):
     full = ingest.build_totals(ExtractSet.from_path(spark, path)).filter("year = 2025")
     only = ingest.build_totals(ExtractSet.from_path(spark, path, years=[2025]))
     assert Counter(map(tuple, full.collect())) == Counter(map(tuple, only.collect()))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_reports_equal_brute_force(spark, which, request):
+    from ledgerloom.operators import quality
+
+    base = request.getfixturevalue(which)
+    path = f"{base}/extract_lines.parquet"
+    es = ExtractSet.from_path(spark, path)
+    landed = brute.Landed(path)
+    got = Counter(tuple(r) for r in quality.declared_total_check(es).collect())
+    assert got == Counter(brute.declared_checks(landed))
+    rev = Counter((r.folder, r.file_name, r.version, r.lines, r.total, r.change) for r in quality.revision_history(es).collect())
+    assert rev == Counter(brute.revisions(landed))
+    cells = Counter(tuple(r) for r in ingest.read_cells(es).collect())
+    assert cells == Counter(brute.cells_of_latest(landed))
