@@ -1,9 +1,12 @@
 """Distributions: monthly statistics, volume bands, percentiles and box-plot numbers.
 
-Percentiles run after reducing to one value per entity.  The exact form uses
-Spark's ``percentile`` (linear interpolation, as numpy's default); its buffer
-holds the distinct values, so for very large entity counts use
-``entity_percentiles_approx``, whose sketch has a bounded size.
+Percentiles run after reducing to one value per entity.  Exact percentiles of
+entity totals are found without gathering the values in one place: the values
+are range-partitioned and numbered (each task numbers its slice, offsets come
+from the small table of slice counts), and only the two values around each
+wanted rank are kept and interpolated linearly (as numpy's default).
+``entity_percentiles_approx`` uses a bounded sketch instead.  The monthly
+statistics use Spark's ``percentile`` directly, over one value per month.
 """
 
 from __future__ import annotations
@@ -67,14 +70,40 @@ def _positive(entity_totals: DataFrame) -> DataFrame:
     return entity_totals.filter(F.col("quantity") > 0).select(F.col("quantity").cast("double").alias("v"))
 
 
+def exact_percentiles(values: DataFrame, percents=PERCENTS) -> DataFrame:
+    """Exact percentiles of column ``v``: (p, value), linear interpolation between neighbouring ranks.
+
+    With n values ascending and counted from 0, percentile f sits at
+    position (n - 1) x f.  The values are numbered in a distributed way and
+    only the rows at the wanted positions are kept, so no task or buffer holds
+    all values.  value is NULL when there are no values.
+    """
+    from .crosstab import number_within
+
+    spark = values.sparkSession
+    n_df = values.agg(F.count(F.lit(1)).alias("n"))
+    wanted = spark.createDataFrame([(int(p), p / 100.0) for p in percents], "p int, f double")
+    # one row of n times a handful of percents: both sides are bounded
+    pos = wanted.crossJoin(F.broadcast(n_df)).select(
+        "p", "f", "n", ((F.col("n") - 1) * F.col("f")).alias("at"),
+    ).withColumns({"lo": F.floor("at").cast("long"), "frac": F.col("at") - F.floor("at")})
+    ranks = pos.select("lo").union(pos.select((F.col("lo") + 1).alias("lo"))).distinct()
+    numbered = number_within(values.select("v").withColumn("g", F.lit(0)), "g", [F.col("v").asc()])
+    picked = numbered.select(F.col("v"), (F.col("position") - 1).alias("rank")).join(
+        F.broadcast(ranks.withColumnRenamed("lo", "rank")), "rank"
+    )
+    lo = picked.select(F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
+    hi = picked.select((F.col("rank") - 1).alias("lo"), F.col("v").alias("v_hi"))
+    out = pos.join(lo, "lo", "left").join(hi, "lo", "left")
+    value = F.when(
+        F.col("n") > 0, F.col("v_lo") + F.col("frac") * (F.coalesce(F.col("v_hi"), F.col("v_lo")) - F.col("v_lo"))
+    )
+    return out.select(F.col("p").cast("int").alias("p"), value.alias("value")).orderBy("p")
+
+
 def entity_percentiles(entity_totals: DataFrame, percents=PERCENTS) -> DataFrame:
     """Exact linearly interpolated percentiles of entity totals above zero."""
-    fr = F.array(*[F.lit(p / 100.0) for p in percents])
-    vals = _positive(entity_totals).agg(F.percentile("v", fr).alias("vals"))
-    ps = F.array(*[F.lit(p) for p in percents])
-    return vals.select(F.posexplode(ps).alias("i", "p"), "vals").select(
-        F.col("p").cast("int").alias("p"), F.get(F.col("vals"), F.col("i")).alias("value")
-    ).orderBy("p")
+    return exact_percentiles(_positive(entity_totals), percents)
 
 
 def entity_percentiles_approx(entity_totals: DataFrame, percents=PERCENTS, accuracy: int = 1000) -> DataFrame:
@@ -90,15 +119,14 @@ def entity_percentiles_approx(entity_totals: DataFrame, percents=PERCENTS, accur
 def box_stats(entity_totals: DataFrame) -> DataFrame:
     """Quartiles, mean, extremes, 1.5 x IQR whiskers and outlier count of entity totals above zero."""
     vals = _positive(entity_totals)
-    stats = vals.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("v").alias("mean"),
-        F.min("v").alias("min"),
-        F.percentile("v", F.lit(0.25)).alias("q1"),
-        F.percentile("v", F.lit(0.5)).alias("median"),
-        F.percentile("v", F.lit(0.75)).alias("q3"),
-        F.max("v").alias("max"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quart = exact_percentiles(vals, (25, 50, 75)).agg(
+        F.first(F.when(F.col("p") == 25, F.col("value")), ignorenulls=True).alias("q1"),
+        F.first(F.when(F.col("p") == 50, F.col("value")), ignorenulls=True).alias("median"),
+        F.first(F.when(F.col("p") == 75, F.col("value")), ignorenulls=True).alias("q3"),
+    )
+    base = vals.agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"))
+    # both are single rows
+    stats = base.crossJoin(quart).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     # one statistics row broadcast back to the values

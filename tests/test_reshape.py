@@ -1,7 +1,6 @@
 """Wide-table helpers: union by name, unpivot, shares, matrix and display formats."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom.operators import ingest, reshape
 from ledgerloom.sources.extract_lines import ExtractSet
