@@ -279,6 +279,11 @@ def legacy_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return legacy.legacy_load_report(_loaded_rows(spark, base_dir))
 
 
+def reconcile_legacy_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each source file's figures in the old table against the current load of the landed files."""
+    return legacy.reconcile_legacy_totals(_loaded_rows(spark, base_dir), ingest.build_facts(extracts(spark, base_dir)))
+
+
 # ---------------------------------------------------------------- analytics
 
 
