@@ -96,3 +96,26 @@ def namesake_groups(totals: DataFrame) -> DataFrame:
         .agg(F.count_distinct("entity_code").alias("codes"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"))
         .filter(F.col("codes") >= 2)
     )
+
+
+def entity_category_share(rows: DataFrame) -> DataFrame:
+    """Each category's percent of its entity's own yearly quantity and amount.
+
+    ``rows`` holds year, entity_code, entity_name, category, quantity and
+    amount: the panel, or the fact table itself, which spares the panel's
+    per-month shuffle.  One row per year, entity code and name, and category,
+    so service mixes can be compared across towns of different size.  A share
+    is NULL when the entity's yearly total is zero or unknown.  Rows are summed
+    per year, entity and category first (partial sums before the shuffle); the
+    window that adds each entity-year total then sees at most one row per
+    category.
+    """
+    y = rows.groupBy("year", "entity_code", "entity_name", "category").agg(
+        F.sum("quantity").alias("quantity"), F.sum("amount").cast(SUM_TYPE).alias("amount")
+    )
+    w = Window.partitionBy("year", "entity_code", "entity_name")
+    return y.select(
+        "year", "entity_code", "entity_name", "category", "quantity", "amount",
+        F.try_divide(100.0 * F.col("quantity"), F.sum("quantity").over(w).cast("double")).alias("quantity_share"),
+        F.try_divide(100.0 * F.col("amount").cast("double"), F.sum("amount").over(w).cast("double")).alias("amount_share"),
+    ).orderBy("year", "entity_code", "entity_name", "category")

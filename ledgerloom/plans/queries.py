@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.labels import QUANTITY, period_label
+from ..functions.labels import MEASURES, QUANTITY, period_label
 from ..functions.numbers import format_grouped
 from ..operators import crosstab, distribution, growth, ingest, legacy, quality, ranking, summary
 from ..session import materialize, new_work_dir
@@ -126,6 +126,11 @@ def build_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return _panel(spark, base_dir)
 
 
+def entity_category_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year and entity, each category's share of that entity's own production."""
+    return ranking.entity_category_share(_facts(spark, base_dir).filter(F.col("measure").isin(*MEASURES)))
+
+
 def scan_extracts(spark: SparkSession, base_dir: str, measure: str = QUANTITY) -> DataFrame:
     """One wide all-text table of a measure's files, columns aligned by header name."""
     es = extracts(spark, base_dir)
