@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import MEASURES, QUANTITY, period_label
 from ..functions.numbers import format_grouped
 from ..operators import crosstab, distribution, growth, ingest, legacy, quality, ranking, summary
-from ..session import materialize, new_work_dir
+from ..session import configure, materialize, new_work_dir
 from ..sources import pages as pg
 from ..sources.extract_lines import ExtractSet
 from . import coverage, load
@@ -38,7 +38,7 @@ def loaded_rows_path(base_dir: str) -> str:
 
 
 def extracts(spark: SparkSession, base_dir: str, years=None) -> ExtractSet:
-    return ExtractSet.from_path(spark, lines_path(base_dir), years)
+    return ExtractSet.from_path(configure(spark), lines_path(base_dir), years)
 
 
 def _facts(spark, base_dir) -> DataFrame:
@@ -152,7 +152,7 @@ def merge_into_loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     The export is first copied into a table partitioned by source file; the
     upsert then replaces the reloaded files' partitions in one job commit.
     """
-    old = spark.read.parquet(loaded_rows_path(base_dir))
+    old = _loaded_rows(spark, base_dir)
     table = new_work_dir(spark, "loaded_rows")
     old.write.mode("overwrite").partitionBy("source_file").parquet(table)
     load.upsert_loaded_rows(extracts(spark, base_dir), table)
@@ -176,7 +176,7 @@ def export_facts_jdbc(spark: SparkSession, base_dir: str, url: str | None = None
 def load_extracts_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..streaming.incremental import IncrementalLoad
 
-    src = spark.read.parquet(lines_path(base_dir))
+    src = configure(spark).read.parquet(lines_path(base_dir))
     job = IncrementalLoad(new_work_dir(spark, "incremental"))
     job.run(spark, lines_path(base_dir), src.schema)
     return job.result(spark)
@@ -195,7 +195,7 @@ def expected_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pages(spark, base_dir) -> DataFrame:
-    return pg.read_result_pages(spark, pages_path(base_dir))
+    return pg.read_result_pages(configure(spark), pages_path(base_dir))
 
 
 def page_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def pages_to_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
 def pages_to_extracts_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..streaming.incremental import IncrementalPages
 
-    src = spark.read.parquet(pages_path(base_dir))
+    src = configure(spark).read.parquet(pages_path(base_dir))
     job = IncrementalPages(new_work_dir(spark, "page_stream"))
     job.run(spark, pages_path(base_dir), src.schema)
     return job.result(spark)
@@ -265,7 +265,7 @@ def write_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _loaded_rows(spark, base_dir) -> DataFrame:
-    return spark.read.parquet(loaded_rows_path(base_dir))
+    return configure(spark).read.parquet(loaded_rows_path(base_dir))
 
 
 def legacy_period_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster in ``spark.checkpoint.dir``.
 
     Spark creates an application folder below it; jobs that must cut lineage
-    or leave a written table behind put it there.
+    or leave a written table behind put it there.  Where the setting is missing,
+    a session on this machine alone uses a temporary folder, and a cluster stops:
+    its executors would not see each other's files.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if not conf_dir and (sc.master == "local" or sc.master.startswith("local[")):
+            conf_dir = tempfile.mkdtemp(prefix="ledgerloom-")
         if not conf_dir:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         sc.setCheckpointDir(conf_dir)
