@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut later copies of repeated line runs; n_chars follows the new text."""
-    cut = dedup_lines(docs).drop("n_lines", "n_removed")
+    cut = dedup_lines(docs, counts=False)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.coalesce(F.char_length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
     return cut.select(*docs.columns)

@@ -7,7 +7,8 @@ Passages whose direction there is close to an item's are candidates.  Each is th
 compared with the item by their longest common word sequence; a paraphrase, which
 keeps less of it, must also contain the item's answer.
 
-Each item is searched by its rarest words, so common words cost nothing, and only
+Each item is searched by the rare words that make up nearly all its weight, so common
+words cost nothing, and only
 word counts and vectors of that vocabulary, never texts, leave the executors.
 """
 
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_WORDS = 16  # a passage is two neighbouring blocks
-KEYWORDS = 32  # rarest words by which an item, or each part of a long one, is searched
-PART_WORDS = 64
+PART_WORDS = 64  # longer items are searched in parts of so many words
+KEPT_WEIGHT = 0.999  # share of a part's squared weight that its search words must make up
 DIMENSIONS = 96
 MIN_COSINE = 0.5
 MIN_ITEM_WORDS = 5  # shorter items would match by chance
@@ -171,12 +172,17 @@ def leak_finder(docs: DataFrame, items: list[Item]) -> Callable[[str], Column]:
     vocabulary = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
     counts, blocks = block_counts(docs, vocabulary)
     parts = [(i, item.words[a : a + PART_WORDS]) for i, item in enumerate(items) for a in range(0, len(item.words), PART_WORDS)]
-    rarest = [sorted(set(words), key=lambda w: (counts[vocabulary[w]], w))[:KEYWORDS] for _, words in parts]
-    keywords = {w: i for i, w in enumerate(sorted({w for words in rarest for w in words}))}
-    seen = np.array([counts[vocabulary[w]] for w in keywords])
-    weights = np.log((blocks + 2) / (seen + 1)) / np.sqrt(seen + 1)
-    space = latent_space(docs, weights, keywords)
-    wanted = np.stack([space[[keywords[w] for w in words]].sum(axis=0) for words in rarest])
+    weight = np.log((blocks + 2) / (counts + 1)) / np.sqrt(counts + 1)
+    searched = []
+    for _, words in parts:
+        ids = np.array(sorted({vocabulary[w] for w in words}, key=lambda i: (-weight[i], i)))
+        made_up = np.cumsum(weight[ids] ** 2)
+        searched.append(ids[: 1 + np.searchsorted(made_up, KEPT_WEIGHT * made_up[-1])])
+    used = np.unique(np.concatenate(searched))
+    names = list(vocabulary)
+    keywords = {names[i]: k for k, i in enumerate(used.tolist())}
+    space = latent_space(docs, weight[used], keywords)
+    wanted = np.stack([space[np.searchsorted(used, ids)].sum(axis=0) for ids in searched])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1), 1e-30)[:, None]
 
     def search(texts: list[list[bytes]]) -> list[dict[int, float]]:

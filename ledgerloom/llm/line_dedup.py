@@ -64,7 +64,7 @@ def repeated_runs(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return runs.select("doc", "start", "stop", F.col("doc_id").alias("source_doc_id"), (F.col("start") + F.col("shift")).alias("source_line"), "head", "tail")
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, counts: bool = True) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from text, plus n_lines and n_removed.
 
     The first occurrence of every run stays.  A line is counted with the empty
@@ -72,7 +72,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     copies.  A document that is a later copy throughout keeps its row with an
     empty text; a null text stays null with no lines.  Rows repeated in full count
     as one document and each get its result.  All columns are kept; doc_id and
-    text must be among them, and n_lines and n_removed replace columns so named.
+    text must be among them.  n_lines and n_removed replace columns so named, unless
+    ``counts`` is false: then they are left out.
     """
     units = F.split("text", "\n(?=[^\n])")
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(units).alias("at", "line"))
@@ -82,14 +83,15 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     runs = merge_overlapping(repeated_runs(lines, min_chars), "doc")
     cut = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("cut")).select(F.col("doc").alias("_doc"), F.col("cut").alias("_cut"))
-    columns = [docs[f"`{c}`"] for c in docs.columns if c not in ("n_lines", "n_removed")]
+    columns = [docs[f"`{c}`"] for c in docs.columns if not (counts and c in ("n_lines", "n_removed"))]
     joined = docs.select(*columns, F.xxhash64("doc_id", "text").alias("_doc")).join(cut, "_doc", "left")
     kept = F.filter(units, lambda _, i: ~F.exists("_cut", lambda c: (i >= c["start"]) & (i < c["stop"])))
     n = F.coalesce(F.size(units), F.lit(0))
     removed = F.coalesce(F.aggregate("_cut", F.lit(0), lambda total, c: total + c["stop"] - c["start"]), F.lit(0))
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    out = joined.withColumns({"n_lines": F.when(F.col("text").isNull(), 0).otherwise(n), "n_removed": removed}).withColumn("text", text)
-    return out.drop("_doc", "_cut")
+    if counts:
+        joined = joined.withColumns({"n_lines": F.when(F.col("text").isNull(), 0).otherwise(n), "n_removed": removed})
+    return joined.withColumn("text", text).drop("_doc", "_cut")
 
 
 def dedup_corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column, training_r
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("y")).where("y is not null")
     statistics = docs.where(~F.coalesce(held_out, F.lit(False))).select(F.col("doc_id").cast("long"), measured("text").alias("x"))
     sample = statistics.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toArrow()
-    x = np.array(sample.column("x").to_pylist()).reshape(len(sample), -1)
+    x = np.array(sample.column("x").to_pylist()) if len(sample) else np.zeros((0, 1))
     return fit(x, sample.column("y").to_numpy())
 
 
