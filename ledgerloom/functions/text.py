@@ -22,10 +22,11 @@ WS_CLASS = "[\\t\\n\\x0B\\f\\r \\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202
 # One cell of a ';' line followed by its separator.  A cell is a run of quoted
 # segments (where ';' is text and a doubled quote is a quote) and plain
 # characters.  Possessive quantifiers keep the scan linear on long lines.
-CELL_PATTERN = '((?:"(?:[^"]|"")*+"|[^";]++)*+);'
+CELL_PATTERN = '((?:"(?:[^"]++|"")*+"|[^";]++)*+);'
 
-# A quoted segment inside one cell, with its content captured.
-QUOTED_SEGMENT = '"((?:[^"]|"")*)"'
+# A quoted segment inside one cell, with its content captured; possessive as well,
+# so that a segment of any length needs no stack.
+QUOTED_SEGMENT = '"((?:[^"]++|"")*+)"'
 
 
 def col_(c: Column | str) -> Column:

@@ -21,23 +21,17 @@ def trim(s):
 
 
 def split_line(line):
-    cells, cur, inq, i = [], [], False, 0
-    while i < len(line):
-        c = line[i]
-        if c == '"':
-            if inq and i + 1 < len(line) and line[i + 1] == '"':
-                cur.append('"')
-                i += 1
-            else:
-                inq = not inq
-        elif c == ";" and not inq:
-            cells.append(trim("".join(cur)))
-            cur = []
+    """Cells of a ';' line.  Cut at the quotes, every second part is quoted text; an empty part between two quoted ones is a doubled quote."""
+    parts = line.split('"')
+    text = ""
+    for i, part in enumerate(parts):
+        if i % 2:
+            text += part
+        elif not part and 0 < i < len(parts) - 1:
+            text += '"'
         else:
-            cur.append(c)
-        i += 1
-    cells.append(trim("".join(cur)))
-    return cells
+            text += part.replace(";", "\0")
+    return [trim(cell) for cell in text.split("\0")]
 
 
 def measure_of(name):
