@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import (
@@ -192,14 +192,14 @@ def build_panel(facts: DataFrame) -> DataFrame:
 
 def ingest_manifest(es: ExtractSet, facts: DataFrame) -> DataFrame:
     """One status line per file: name-derived measure and period, status, data lines and facts."""
-    latest = es.versions.filter("is_latest").select(
-        *FILE_KEYS, "saved_at", "versions", "measure", "period", F.col("enough_lines").alias("latest_ok")
-    )
+    any_filled = F.max("enough_lines").over(Window.partitionBy(*FILE_KEYS))
+    latest = es.versions.withColumn("any_filled", any_filled).filter("is_latest")
+    latest = latest.select(*FILE_KEYS, "saved_at", "versions", "measure", "period", "any_filled")
     lines = es.data_lines.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("data_lines"))
     fact_rows = facts.groupBy("source_file").agg(F.count(F.lit(1)).alias("fact_rows"))
     status = (
         F.when(F.col("period").isNull(), F.lit("skipped_no_period"))
-        .when(~F.col("latest_ok"), F.lit("skipped_empty"))
+        .when(~F.col("any_filled"), F.lit("skipped_empty"))
         .otherwise(F.lit("loaded"))
     )
     m = (

@@ -100,5 +100,5 @@ def analyse(html):
     else:
         error = None
     if error:
-        return {"origin": None, "payload": None, "error": error, "message": body[:300], "table": table_lines}
+        return {"origin": None, "payload": None, "error": error, "message": body.strip(WS)[:300], "table": table_lines}
     return {"origin": origin, "payload": payload.strip(WS), "error": None, "message": None, "table": table_lines}

@@ -36,10 +36,9 @@ def test_manifest_matches_brute_force(spark, es, small_dir):
     chosen = landed.chosen()
     per_file = Counter(f[-1].split("/", 1)[1] for f in brute.facts(landed))
     for (folder, name), saves in landed.files.items():
-        latest = (folder, name, saves[-1])
         if brute.period_of(name) is None:
             want = ("skipped_no_period", 0, 0)
-        elif len(landed.filled(latest)) < 2:
+        elif all(len(landed.filled((folder, name, saved))) < 2 for saved in saves):
             want = ("skipped_empty", 0, 0)
         else:
             want = ("loaded", len(landed.filled((folder, name, chosen[(folder, name)]))) - 1, per_file[name])
