@@ -7,8 +7,9 @@ each of bounded size, and all documents are streamed through them to find every
 occurrence.  Passages around these are then counted by 128-bit hashes of their words,
 and only those that truly recur are cut.
 
-In the automata a word is a single symbol, which keeps them small; two words that
-share one can only add candidates, which the count removes again.
+In the automata a word is one of 256 symbols.  A node lists its successors one after
+the other, so few symbols keep every step short.  Phrases that share all their symbols
+can only add candidates, which the count removes again.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def phrase_starts(hashes: np.ndarray, window: int, phrase: int) -> np.ndarray:
 
 
 def symbols(hashes: np.ndarray) -> str:
-    """One character per word."""
-    return (np.uint32(0x10000) + (hashes % np.uint64(0xF0000)).astype("<u4")).tobytes().decode("utf-32-le")
+    """One character per word, out of 256."""
+    return (np.uint32(0x100) + (hashes >> np.uint64(56)).astype("<u4")).tobytes().decode("utf-32-le")
 
 
 @lru_cache(maxsize=1)
