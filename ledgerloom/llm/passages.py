@@ -27,26 +27,45 @@ WINDOW_WORDS = 35
 PHRASE_WORDS = 8
 PHRASES_PER_AUTOMATON = 600_000
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+WORD_FACTOR = 0xA0761D6478BD642F
+USUAL_LENGTH = 1 << 16  # bytes or words
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """XXH64 of each word; words are split at ASCII white space."""
-    from xxhash import xxh64_intdigest
+@lru_cache(maxsize=8)
+def usual_powers(factor: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(USUAL_LENGTH - 1, factor, np.uint64)])
 
-    words = (text or "").encode().split()
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
+def powers(factor: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a factor, modulo 2**64; those for texts of usual length are kept."""
+    if n <= USUAL_LENGTH:
+        return usual_powers(factor)[:n]
+    return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, factor, np.uint64)])
 
-def run_hashes(hashes: np.ndarray, length: int, factor: int) -> np.ndarray:
-    """A hash of each run of ``length`` words that depends on the words and their order only."""
-    n = len(hashes)
-    powers = np.cumprod(np.r_[np.uint64(1), np.full(n, factor, np.uint64)])
-    inverse = np.cumprod(np.r_[np.uint64(1), np.full(n, pow(factor, -1, 2**64), np.uint64)])
-    sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[:n])]
-    mixed = (sums[length:] - sums[:-length]) * inverse[: n - length + 1]
+
+def span_hashes(values: np.ndarray, starts: np.ndarray | slice, stops: np.ndarray | slice, factor: int) -> np.ndarray:
+    """A hash of ``values[start:stop]`` for each pair, which depends on the values and their order only."""
+    n = len(values)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * powers(factor, n), out=sums[1:])
+    mixed = (sums[stops] - sums[starts]) * powers(pow(factor, -1, 2**64), n + 1)[starts]
     return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(factor)
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of each word's bytes; words are split at ASCII white space."""
+    letters = np.frombuffer((text or "").encode(), np.uint8)
+    inside = np.zeros(len(letters) + 2, bool)
+    inside[1:-1] = (letters != 32) & ((letters < 9) | (letters > 13))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return span_hashes(letters + np.uint64(1), edges[::2], edges[1::2], WORD_FACTOR)
+
+
+def run_hashes(hashes: np.ndarray, length: int, factor: int) -> np.ndarray:
+    """A hash of each run of ``length`` words."""
+    return span_hashes(hashes, slice(0, len(hashes) - length + 1), slice(length, None), factor)
+
+
 def phrase_starts(hashes: np.ndarray, window: int, phrase: int) -> np.ndarray:
     """For each window, where the phrase that stands for it starts."""
     ranks = run_hashes(hashes, phrase, FACTORS[0])
