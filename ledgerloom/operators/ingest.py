@@ -190,6 +190,18 @@ def build_panel(facts: DataFrame) -> DataFrame:
     )
 
 
+def category_months(facts: DataFrame) -> DataFrame:
+    """Both measures per month and category, summed over all entities.
+
+    Rankings, growth and seasonality of categories need no entity, so they start
+    from this small table; partial sums leave little of the facts to shuffle.
+    """
+    c = facts.filter(F.col("measure").isin(*MEASURES)).groupBy("period", "category").agg(
+        F.sum("quantity").alias("quantity"), F.sum("amount").cast(SUM_TYPE).alias("amount")
+    )
+    return c.select("period", F.year("period").alias("year"), F.month("period").alias("month"), "category", "quantity", "amount")
+
+
 def ingest_manifest(es: ExtractSet, facts: DataFrame) -> DataFrame:
     """One status line per file: name-derived measure and period, status, data lines and facts."""
     any_filled = F.max("enough_lines").over(Window.partitionBy(*FILE_KEYS))

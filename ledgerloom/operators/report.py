@@ -17,14 +17,14 @@ def _one_row(df: DataFrame, **cols) -> DataFrame:
     return df.agg(*[F.first(F.col(src)).alias(dst) for dst, src in cols.items()])
 
 
-def findings(totals: DataFrame, panel: DataFrame, base: int = 2024, comp: int = 2025) -> DataFrame:
+def findings(totals: DataFrame, categories: DataFrame, base: int = 2024, comp: int = 2025) -> DataFrame:
     """One row: headline totals, zero share, yearly growth, peak month, leading category and entity."""
     k = summary.kpis(totals).select("quantity", "amount", "entities", "avg_ticket")
-    cats = ranking.category_totals(panel).agg(F.count(F.lit(1)).alias("categories"))
+    cats = ranking.category_totals(categories).agg(F.count(F.lit(1)).alias("categories"))
     zero = summary.zero_share(totals).select("zero_share_pct")
     yoy = _one_row(growth.year_over_year(totals, base, comp).filter(F.col("measure") == "quantity"), growth_pct="growth_pct")
     peak = _one_row(ranking.peak_period(summary.monthly_summary(totals)), peak_period="period", peak_quantity="quantity")
-    top_c = _one_row(ranking.top_categories(panel, 10).filter("rank = 1"), top_category="category", top_category_pct="pct_of_top")
+    top_c = _one_row(ranking.top_categories(categories, 10).filter("rank = 1"), top_category="category", top_category_pct="pct_of_top")
     top_e = _one_row(ranking.top_entities(totals, 15).filter("rank = 1"), top_entity="entity_name", top_entity_pct="pct_of_total")
     # every part is exactly one row, so the cross joins stay one row
     row = reduce(lambda a, b: a.crossJoin(b), [k, cats, zero, yoy, peak, top_c, top_e])
@@ -41,22 +41,22 @@ def _as_figures(name: str, df: DataFrame) -> DataFrame:
 def dashboard_figures(es: ExtractSet, years=None, n_categories=10, n_entities=15, n_extremes=8, base=2024, comp=2025) -> DataFrame:
     """Every dashboard panel's figures as (panel, figures-as-JSON) rows.
 
-    Both measures are cleaned once: totals and panel are materialized and then
-    shared by all the panels.
+    Entity totals and monthly category sums are each computed from the files
+    once, materialized and then shared by all the panels.
     """
     totals = materialize(ingest.build_totals(es))
-    panel = materialize(ingest.build_panel(ingest.build_facts(es)))
+    categories = materialize(ingest.category_months(ingest.build_facts(es)))
     year = years[0] if years and len(years) == 1 else None
     t_sel = summary.filter_periods(totals, years) if years else totals
-    p_sel = summary.filter_periods(panel, years) if years else panel
-    comparable = growth.comparable_growth(panel, base, comp)
+    c_sel = summary.filter_periods(categories, years) if years else categories
+    comparable = growth.comparable_growth(categories, base, comp)
     parts = [
         ("kpis", summary.kpis(t_sel)),
         ("zero_share", summary.zero_share(t_sel)),
         ("monthly_summary", summary.monthly_summary(totals, years)),
         ("annual_totals", summary.annual_totals(totals)),
         ("available_periods", summary.available_periods(totals)),
-        ("top_categories", ranking.top_categories(p_sel, n_categories, year)),
+        ("top_categories", ranking.top_categories(c_sel, n_categories, year)),
         ("top_entities", ranking.top_entities(t_sel, n_entities, year)),
         ("year_over_year", growth.year_over_year(totals, base, comp)),
         ("comparable_growth", comparable),
@@ -64,7 +64,7 @@ def dashboard_figures(es: ExtractSet, years=None, n_categories=10, n_entities=15
         ("volume_bands", distribution.volume_bands(ranking.entity_totals(t_sel, year))),
         ("entity_percentiles", distribution.entity_percentiles(ranking.entity_totals(t_sel, year))),
         ("box_stats", distribution.box_stats(ranking.entity_totals(t_sel, year))),
-        ("findings", findings(totals, panel, base, comp)),
+        ("findings", findings(totals, categories, base, comp)),
     ]
     return reduce(DataFrame.unionByName, [_as_figures(n, d) for n, d in parts])
 
@@ -73,15 +73,15 @@ def notebook_figures(es: ExtractSet, base=2024, comp=2025) -> DataFrame:
     """The notebook run with fixed parameters, as (panel, figures-as-JSON) rows."""
     facts = materialize(ingest.build_facts(es))
     totals = materialize(ingest.build_totals(es))
-    panel = ingest.build_panel(facts)
+    categories = materialize(ingest.category_months(facts))
     parts = [
         ("profile_dataset", summary.profile_dataset(facts)),
         ("describe_monthly", distribution.describe_monthly(summary.monthly_summary(totals))),
-        ("seasonality_index", growth.seasonality_index(panel, 10)),
-        ("category_growth", growth.category_growth(panel, base, comp)),
+        ("seasonality_index", growth.seasonality_index(categories, 10)),
+        ("category_growth", growth.category_growth(categories, base, comp)),
         ("year_over_year", growth.year_over_year(totals, base, comp)),
         ("volume_bands", distribution.volume_bands(ranking.entity_totals(totals))),
         ("entity_percentiles", distribution.entity_percentiles(ranking.entity_totals(totals))),
-        ("findings", findings(totals, panel, base, comp)),
+        ("findings", findings(totals, categories, base, comp)),
     ]
     return reduce(DataFrame.unionByName, [_as_figures(n, d) for n, d in parts])

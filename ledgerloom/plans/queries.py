@@ -63,6 +63,10 @@ def _shared_panel(spark, base_dir) -> DataFrame:
     return materialize(_panel(spark, base_dir))
 
 
+def _category_months(spark, base_dir) -> DataFrame:
+    return ingest.category_months(_facts(spark, base_dir))
+
+
 # ---------------------------------------------------------------- loading
 
 
@@ -329,7 +333,7 @@ def profile_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_totals(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
-    return ranking.category_totals(_panel(spark, base_dir), year)
+    return ranking.category_totals(_category_months(spark, base_dir), year)
 
 
 def entity_totals(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
@@ -341,7 +345,7 @@ def entity_totals_by_code(spark: SparkSession, base_dir: str, year=None) -> Data
 
 
 def top_categories(spark: SparkSession, base_dir: str, n: int = 10, year=None) -> DataFrame:
-    return ranking.top_categories(_panel(spark, base_dir), n, year)
+    return ranking.top_categories(_category_months(spark, base_dir), n, year)
 
 
 def top_entities(spark: SparkSession, base_dir: str, n: int = 15, year=None) -> DataFrame:
@@ -365,27 +369,27 @@ def year_over_year(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, co
 
 
 def category_growth(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
-    return growth.category_growth(_panel(spark, base_dir), base, comp)
+    return growth.category_growth(_category_months(spark, base_dir), base, comp)
 
 
 def active_months(spark: SparkSession, base_dir: str, year: int = BASE_YEAR) -> DataFrame:
-    return growth.active_months(_panel(spark, base_dir), year)
+    return growth.active_months(_category_months(spark, base_dir), year)
 
 
 def complete_categories(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
-    return growth.complete_categories(_panel(spark, base_dir), base, comp)
+    return growth.complete_categories(_category_months(spark, base_dir), base, comp)
 
 
 def comparable_growth(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
-    return growth.comparable_growth(_shared_panel(spark, base_dir), base, comp)
+    return growth.comparable_growth(materialize(_category_months(spark, base_dir)), base, comp)
 
 
 def growth_extremes(spark: SparkSession, base_dir: str, n: int = 8, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
-    return growth.growth_extremes(growth.comparable_growth(_shared_panel(spark, base_dir), base, comp), n)
+    return growth.growth_extremes(growth.comparable_growth(materialize(_category_months(spark, base_dir)), base, comp), n)
 
 
 def seasonality_index(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    return growth.seasonality_index(_shared_panel(spark, base_dir), n)
+    return growth.seasonality_index(materialize(_category_months(spark, base_dir)), n)
 
 
 def describe_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -435,7 +439,7 @@ def findings_digest(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, c
     from ..operators.report import findings
 
     es = extracts(spark, base_dir)
-    return findings(materialize(ingest.build_totals(es)), materialize(ingest.build_panel(ingest.build_facts(es))), base, comp)
+    return findings(materialize(ingest.build_totals(es)), materialize(ingest.category_months(ingest.build_facts(es))), base, comp)
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, years=None, n_categories: int = 10, n_entities: int = 15, n_extremes: int = 8, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
