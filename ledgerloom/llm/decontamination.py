@@ -7,15 +7,17 @@ Passages whose direction there is close to an item's are candidates.  Each is th
 compared with the item by their longest common word sequence; a paraphrase, which
 keeps less of it, must also contain the item's answer.
 
-Each item is searched by the rare words that make up nearly all its weight, so common
-words cost nothing, and only
-word counts and vectors of that vocabulary, never texts, leave the executors.
+Each item is searched by all its words that the corpus holds, weighted by inverse
+document frequency, so a paraphrase is found by what it keeps even where its rarest
+words are replaced.  Only word counts and vectors of the items' vocabulary, never
+texts, leave the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,15 @@ from pyspark.sql import types as T
 
 BLOCK_WORDS = 16  # a passage is two neighbouring blocks
 PART_WORDS = 64  # longer items are searched in parts of so many words
-KEPT_WEIGHT = 0.999  # share of a part's squared weight that its search words must make up
 DIMENSIONS = 96
-MIN_COSINE = 0.5
+BACKED_BY = 100  # a dimension that fewer passages make up is hardly stretched: it may be one text's wording
+MIN_COSINE = 0.3
 MIN_ITEM_WORDS = 5  # shorter items would match by chance
 VERBATIM = 0.8  # share of an item's words, in order, that makes a leak
 PARAPHRASE = 0.6  # share that makes a leak if the answer is there too
 ANSWER_WORDS = 3  # an item without an answer column ends in its answer
 ITEMS_AT_ONCE = 5_000
+TEXTS_AT_ONCE = 64
 MARKS = b".,;:!?\"'()[]{}<>*#$%&|-_"
 
 
@@ -67,7 +70,7 @@ def find_words(texts: list[list[bytes]], vocabulary: dict[bytes, int]) -> tuple[
     """
     found, blocks, first, at = [], [], [], 0
     for words in texts:
-        ids = np.array([vocabulary.get(w, -1) for w in words], np.int64)
+        ids = np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int64, len(words))
         places = np.flatnonzero(ids >= 0)
         found.append(ids[places])
         blocks.append(places // BLOCK_WORDS + at)
@@ -87,28 +90,44 @@ def passage_sums(values: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np
     return passages, total
 
 
-def _over_texts(docs: DataFrame, compute: Callable[[list[list[bytes]]], Iterator[dict]], schema: str) -> DataFrame:
+def _sum_over_texts(docs: DataFrame, compute: Callable[[list[list[bytes]]], tuple[np.ndarray, np.ndarray]], rows: int, columns: int) -> np.ndarray:
+    """A table of sums: ``compute`` gives, for some texts, distinct row numbers and what to add to those rows.
+
+    Every task adds up its own texts before Spark adds up the tasks.
+    """
+    names = [f"d{i}" for i in range(columns)]
+
     def run(batches):
+        sums, seen = np.zeros((rows, columns)), np.zeros(rows, bool)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                for columns in compute([words_of(t) for t in batch.column(0).slice(at, 256).to_pylist()]):
-                    yield pa.RecordBatch.from_pydict(columns)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                used, values = compute([words_of(t) for t in batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist()])
+                sums[used] += values
+                seen[used] = True
+        used = np.flatnonzero(seen)
+        for at in range(0, len(used), 4096):
+            part = used[at : at + 4096]
+            yield pa.RecordBatch.from_pydict({"row": part} | {c: sums[part, i] for i, c in enumerate(names)})
 
-    return docs.select("text").mapInArrow(run, schema)
+    parts = docs.select("text").mapInArrow(run, "row bigint, " + ", ".join(f"{c} double" for c in names))
+    total = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in names]).toArrow()
+    table = np.zeros((rows, columns))
+    for i, c in enumerate(names):
+        table[total.column("row").to_numpy(), i] = total.column(c).to_numpy()
+    return table
 
 
 def block_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, int]:
     """In how many blocks of all documents each word of the vocabulary occurs, and how many blocks there are."""
+    size = len(vocabulary)
 
     def count(texts):
         words, blocks, _ = find_words(texts, vocabulary)
-        seen = np.bincount(np.unique(blocks * len(vocabulary) + words) % len(vocabulary), minlength=len(vocabulary))
+        seen = np.bincount(np.unique(blocks * size + words) % size, minlength=size)
         used = np.flatnonzero(seen)
-        yield {"word": np.r_[used, -1], "n": np.r_[seen[used], sum(len(t) // BLOCK_WORDS + 1 for t in texts)]}
+        return np.r_[used, size], np.r_[seen[used], sum(len(t) // BLOCK_WORDS + 1 for t in texts)][:, None]
 
-    counts = np.zeros(len(vocabulary) + 1)
-    for r in _over_texts(docs, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        counts[r.word] = r.n
+    counts = _sum_over_texts(docs, count, size + 1, 1)[:, 0]
     return counts[:-1], int(counts[-1])
 
 
@@ -116,32 +135,32 @@ def latent_space(docs: DataFrame, weights: np.ndarray, vocabulary: dict[bytes, i
     """A row for each word: its place in the leading singular subspace of all unit-length passages.
 
     Random directions are multiplied by the passage matrix and its transpose, in
-    one pass, and made orthogonal; the same seed gives the same space.
+    one pass; the same seed gives the same space.  Each dimension is divided by about
+    its singular value, so what most passages share does not make them all alike.
     """
     size = min(dimensions, len(weights))
-    random = (weights[:, None] * np.random.default_rng(7).standard_normal((len(weights), size))).astype(np.float32)
+    directions = np.random.default_rng(7).standard_normal((len(weights), size))
+    random = (weights[:, None] * directions).astype(np.float32)
 
     def multiply(texts):
         words, blocks, _ = find_words(texts, vocabulary)
         if not len(words):
-            return
+            return words, np.zeros((0, size))
         passages, length = passage_sums(weights[words] ** 2, blocks)
         _, product = passage_sums(random[words], blocks)
-        product /= length[:, None]
-        at = np.searchsorted(passages, blocks)
-        both = product[at] + product[np.searchsorted(passages, blocks - 1)]
+        product /= length[:, None].astype(np.float32)
+        used, place = np.unique(blocks, return_inverse=True)
+        both = product[np.searchsorted(passages, used)] + product[np.searchsorted(passages, used - 1)]
         order = np.argsort(words, kind="stable")
         start = np.flatnonzero(np.r_[True, np.diff(words[order]) > 0])
-        sums = np.add.reduceat(both[order], start, axis=0).astype(float)
-        yield {"word": words[order][start]} | {f"d{i}": sums[:, i] for i in range(size)}
+        return words[order][start], np.add.reduceat(both[place[order]], start, axis=0)
 
-    columns = [f"d{i}" for i in range(size)]
-    parts = _over_texts(docs, multiply, "word bigint, " + ", ".join(f"{c} double" for c in columns))
-    product = np.zeros((len(weights), size))
-    for r in parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).collect():
-        product[r[0]] = r[1:]
-    basis, _ = np.linalg.qr(weights[:, None] * product)
-    return (weights[:, None] * basis).astype(np.float32)
+    product = weights[:, None] * _sum_over_texts(docs, multiply, len(weights), size)
+    middle = directions.T @ product
+    values, vectors = np.linalg.eigh((middle + middle.T) / 2)
+    kept = values > 1e-6 * values.max(initial=0)
+    basis, singular, _ = np.linalg.svd(product @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)
+    return (weights[:, None] * basis / np.sqrt(singular**2 + BACKED_BY)).astype(np.float32)
 
 
 def common_sequence(item: list[bytes], words: list[bytes]) -> int:
@@ -159,6 +178,8 @@ def common_sequence(item: list[bytes], words: list[bytes]) -> int:
 
 def overlap(item: Item, words: list[bytes]) -> float:
     """Share of the item's words that ``words`` hold in order; 0 unless that makes a leak."""
+    if sum(map(set(words).__contains__, item.words)) < PARAPHRASE * len(item.words):
+        return 0.0
     share = common_sequence(item.words, words) / len(item.words)
     answered = common_sequence(item.answer, words) == len(item.answer)
     return share if share >= VERBATIM or (share >= PARAPHRASE and answered) else 0.0
@@ -172,22 +193,14 @@ def leak_finder(docs: DataFrame, items: list[Item]) -> Callable[[str], Column]:
     vocabulary = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
     counts, blocks = block_counts(docs, vocabulary)
     parts = [(i, item.words[a : a + PART_WORDS]) for i, item in enumerate(items) for a in range(0, len(item.words), PART_WORDS)]
-    weight = np.log((blocks + 2) / (counts + 1)) / np.sqrt(counts + 1)
-    searched = []
-    for _, words in parts:
-        ids = np.array(sorted({vocabulary[w] for w in words}, key=lambda i: (-weight[i], i)))
-        made_up = np.cumsum(weight[ids] ** 2)
-        searched.append(ids[: 1 + np.searchsorted(made_up, KEPT_WEIGHT * made_up[-1])])
-    used = np.unique(np.concatenate(searched))
-    names = list(vocabulary)
-    keywords = {names[i]: k for k, i in enumerate(used.tolist())}
-    space = latent_space(docs, weight[used], keywords)
-    wanted = np.stack([space[np.searchsorted(used, ids)].sum(axis=0) for ids in searched])
+    weight = np.where(counts > 0, np.log((blocks + 2) / (counts + 1)), 0)
+    space = latent_space(docs, weight, vocabulary)
+    wanted = np.stack([space[sorted({vocabulary[w] for w in words})].sum(axis=0) for _, words in parts])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1), 1e-30)[:, None]
 
     def search(texts: list[list[bytes]]) -> list[dict[int, float]]:
         leaks: list[dict[int, float]] = [{} for _ in texts]
-        words, at, first = find_words(texts, keywords)
+        words, at, first = find_words(texts, vocabulary)
         if not len(words):
             return leaks
         passages, vectors = passage_sums(space[words], at)
@@ -207,8 +220,8 @@ def leak_finder(docs: DataFrame, items: list[Item]) -> Callable[[str], Column]:
     @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("overlap", T.DoubleType())])))
     def find(texts: pa.Array) -> pa.Array:
         found = []
-        for start in range(0, len(texts), 256):
-            found += search([words_of(t) for t in texts.slice(start, 256).to_pylist()])
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            found += search([words_of(t) for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
         rows = [[{"item_id": items[i].item_id, "overlap": share} for i, share in sorted(leaks.items())] for leaks in found]
         return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())])))
 

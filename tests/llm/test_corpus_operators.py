@@ -126,6 +126,18 @@ def test_benchmark_items_are_found_whole_and_paraphrased(spark, texts):
     assert decontamination.without_leaks(docs, benchmark).count() == len(texts)
 
 
+def test_paraphrase_without_its_rarest_words_is_found_among_frequent_ones(spark):
+    rng = random.Random(6)
+    common = list(dict.fromkeys(prose(rng, 160).split()))[:150]
+    kept = rng.sample(common, 12)
+    item, changed = ([*kept[:4], *rare, *kept[4:]] for rare in (["quartz", "zephyr", "onyx"], ["stone", "wind", "gem"]))
+    rows = [(i, " ".join(rng.choices(common, k=200))) for i in range(500)]
+    rows.append((900, " ".join(rng.choices(common, k=40) + changed + rng.choices(common, k=40))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(900, 1)]
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((600, 16))
