@@ -6,23 +6,28 @@ four before it, falling back on shorter contexts where it has seen little.  A UR
 is judged by the difference of its log-likelihoods per character, against a
 threshold calibrated on URLs that the models have not seen.
 
-Counts are summed by Spark into tables of fixed size, so the models stay small
-enough to send to every executor while covering every URL.
+Both models are Spark tables of character runs that grow with the URLs.  What a
+character adds to a URL's score depends only on the run that ends at it, so URLs are
+scored by joining their runs to a table of distinct runs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
+
 ORDERS = 5  # longest run of characters counted
-SLOT_BITS = 17  # a table has two to this power slots for each run length
 STRENGTH = 2.0  # weight of the shorter context, in observations
 CALIBRATION_SHARE = 5  # one in so many ruled URLs sets the threshold
 END = b"\n"
+UNIT = 1e9  # scores are added up as whole numbers of billionths, so their order does not matter
 
 # Host, path and whether the rule accepts; the longest rule that fits a URL decides.
 CORPUS_RULES = [
@@ -55,80 +60,70 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, bool]])
     return text.cast("string"), accept.cast("boolean")
 
 
-def run_slots(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Table slots of the runs of 1 to ORDERS characters that end at each character, and each URL's length.
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def runs_of(texts: pa.Array) -> pa.Array:
+    """The run of ORDERS bytes that ends at each byte of a text, as a number whose lowest byte is the last one.
 
-    An end mark closes every URL, so even an empty one has a character.
-    """
-    texts = [(u or "").encode() + END for u in urls]
-    chars = np.frombuffer(b"".join(END * ORDERS + t for t in texts), np.uint8).astype(np.uint64)
-    lengths = np.array([len(t) for t in texts], np.int64)
-    starts = np.cumsum(lengths + ORDERS) - lengths
-    at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-    slots, code = np.empty((ORDERS, len(at)), np.int64), np.zeros(len(at), np.uint64)
-    for k in range(ORDERS):
-        code |= chars[at - k] << np.uint64(8 * k)
-        slots[k] = (((code + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (k << SLOT_BITS)
-    return slots, lengths
-
-
-def log_ratio(urls: list[str | None], counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood under accepted less that under rejected URLs, per character; ``counts`` has a row for each."""
-    slots, lengths = run_slots(urls)
-    first = np.cumsum(lengths) - lengths
-    before = np.roll(slots, 1, axis=1)
-    before[:, first] = run_slots([""])[0]  # as after an end mark
-    score = np.zeros(slots.shape[1])
-    for sign, table in ((1, counts[1]), (-1, counts[0])):
-        p = (table[slots[0]] + STRENGTH / 256) / (table[: 1 << SLOT_BITS].sum() + STRENGTH)
-        for k in range(1, ORDERS):
-            context = np.maximum(table[before[k - 1]], table[slots[k]])
-            p = (table[slots[k]] + STRENGTH * p) / (context + STRENGTH)
-        score += sign * np.log(p)
-    return np.add.reduceat(score, first) / lengths if len(lengths) else score
-
-
-def fit_urls(ruled: DataFrame) -> tuple[np.ndarray, float]:
-    """Counts of character runs in accepted and rejected URLs, and the calibrated threshold.
-
-    ``ruled`` has url and accept.  The threshold makes equal shares of unseen
-    accepted and rejected URLs fall on the wrong side; it is 0 if either is missing.
+    End marks stand before and after every text, so even an empty one has a run.
     """
-    unseen = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
-
-    def count(batches):
-        table = np.zeros((2, ORDERS << SLOT_BITS), np.int64)
-        for batch in batches:
-            urls, accept = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for side in (0, 1):
-                mine = [u for u, a in zip(urls, accept, strict=True) if a == side]
-                table[side] += np.bincount(run_slots(mine)[0].ravel(), minlength=ORDERS << SLOT_BITS)
-        used = np.flatnonzero(table.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[0][used]), pa.array(table[1][used])], ["slot", "rejected", "accepted"])
-
-    parts = ruled.where(~unseen).select("url", "accept").mapInArrow(count, "slot bigint, rejected bigint, accepted bigint")
-    total = parts.groupBy("slot").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toArrow()
-    counts = np.zeros((2, ORDERS << SLOT_BITS), np.float32)
-    for side, column in enumerate(("rejected", "accepted")):
-        counts[side, total.column("slot").to_numpy()] = total.column(column).to_numpy()
-    shares = [i / 100 for i in range(101)]
-    score = url_score(counts)("url").alias("score")
-    rows = ruled.where(unseen).select("accept", score).groupBy("accept").agg(F.percentile_approx("score", shares, 10_000).alias("at")).collect()
-    at = {r["accept"]: np.array(r["at"]) for r in rows}
-    if len(at) < 2:
-        return counts, 0.0
-    i = int(np.argmax(at[True] >= at[False][::-1]))  # share i of accepted lies below, share i of rejected above
-    return counts, float((at[True][i] + at[False][::-1][i]) / 2)
+    marked = [t.encode() + END for t in texts.to_pylist()]
+    chars = np.frombuffer(b"".join(END * ORDERS + t for t in marked), np.uint8).astype(np.int64)
+    lengths = np.array([len(t) for t in marked], np.int64)
+    ends = np.cumsum(lengths)
+    at = np.arange(lengths.sum()) + np.repeat(ORDERS * np.arange(1, len(lengths) + 1), lengths)
+    runs = reduce(np.bitwise_or, (chars[at - k] << 8 * k for k in range(ORDERS)))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(runs))
 
 
-def url_score(counts: np.ndarray):
-    """A column function from URL to its log-likelihood difference per character."""
+def run_scores(runs: DataFrame) -> DataFrame:
+    """What each run adds to a score: the log-probability of its last character if accepted, less that if rejected.
 
-    @F.arrow_udf(T.DoubleType())
-    def score(urls: pa.Array) -> pa.Array:
-        return pa.array(log_ratio(urls.to_pylist(), counts))
-
-    return score
+    ``runs`` has each distinct run once, with its counts in ``accepted`` and ``rejected`` URLs.
+    """
+    sides = ("accepted", "rejected")
+    sums = [F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in sides]
+    total = runs.agg(*sums).first()
+    known = None
+    for k in range(1, ORDERS + 1):
+        counts = runs.groupBy(F.col("run").bitwiseAND(F.lit(256**k - 1)).alias("run")).agg(*sums)
+        if known is None:
+            chances = [((F.col(side) + STRENGTH / 256) / (total[side] + STRENGTH)).alias(f"p_{side}") for side in sides]
+            known = counts.select("run", *chances)
+            continue
+        context = counts.groupBy(F.shiftright("run", 8).alias("context")).agg(*[F.sum(side).alias(f"all_{side}") for side in sides])
+        shorter = known.withColumnRenamed("run", "shorter")
+        keyed = counts.withColumns({"context": F.shiftright("run", 8), "shorter": F.col("run").bitwiseAND(F.lit(256 ** (k - 1) - 1))})
+        chances = [((F.col(side) + STRENGTH * F.col(f"p_{side}")) / (F.col(f"all_{side}") + STRENGTH)).alias(f"p_{side}") for side in sides]
+        if k <= 3:  # there are at most 256**2 runs of two bytes
+            context, shorter = F.broadcast(context), F.broadcast(shorter)
+        known = keyed.join(context, "context").join(shorter, "shorter").select("run", *chances)
+    return known.select("run", F.round(UNIT * F.log(F.col("p_accepted") / F.col("p_rejected"))).cast("long").alias("adds"))
+
+
+def score_texts(texts: DataFrame) -> tuple[DataFrame, float]:
+    """text and score of the texts that no rule judges, and the calibrated threshold.
+
+    ``texts`` has each text once, with accept (null where no rule fits) and its number of rows, n.
+    The threshold makes equal shares of unseen accepted and rejected texts fall on
+    the wrong side; it is 0 if either is missing.
+    """
+    unseen = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
+    learnt = F.col("accept").isNotNull() & ~unseen
+    accepted, rejected = (F.when(learnt & (F.col("accept") == side), F.col("n")).otherwise(0) for side in (True, False))
+    runs = texts.select(accepted.alias("accepted"), rejected.alias("rejected"), F.explode(runs_of("text")).alias("run"))
+    adds = run_scores(materialize(runs.groupBy("run").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))))
+    key = F.unhex(F.md5("text")).alias("key")
+    judged = texts.where(~learnt)
+    sums = judged.select(key, F.explode(runs_of("text")).alias("run")).join(adds, "run").groupBy("key").agg((F.sum("adds") / F.count("adds") / UNIT).alias("score"))
+    scored = materialize(judged.select("text", "accept", key).join(sums, "key").drop("key"))
+    shares = [i / 100 for i in range(101)]
+    rows = scored.where("accept is not null").groupBy("accept").agg(F.percentile_approx("score", shares, 10_000).alias("at")).collect()
+    at = {r["accept"]: np.array(r["at"]) for r in rows}
+    threshold = 0.0
+    if len(at) == 2:
+        i = int(np.argmax(at[True] >= at[False][::-1]))  # share i of accepted lies below, share i of rejected above
+        threshold = float((at[True][i] + at[False][::-1][i]) / 2)
+    return scored.where("accept is null").select("text", "score"), threshold
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, bool]]) -> DataFrame:
@@ -141,9 +136,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, bool]]) -> DataFram
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, accept = fitting_rule(F.col("host"), F.col("path"), rules)
-    parts = parts.select("page_id", "host", "path", rule.alias("rule"), accept.alias("accept"), F.concat("host", "path").alias("url"))
-    counts, threshold = fit_urls(parts.where("accept is not null"))
-    judged = parts.withColumn("score", F.when(F.col("accept").isNull(), url_score(counts)("url")))
+    parts = parts.select("page_id", "host", "path", rule.alias("rule"), accept.alias("accept"), F.concat("host", "path").alias("text"))
+    scores, threshold = score_texts(materialize(parts.groupBy("text", "accept").agg(F.count("*").alias("n"))))
+    judged = parts.where("accept is not null").withColumn("score", F.lit(None).cast("double"))
+    judged = judged.unionByName(parts.where("accept is null").join(scores, "text"))
     allowed = F.coalesce("accept", F.col("score") >= threshold)
     return judged.select("page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"), "score")
 
