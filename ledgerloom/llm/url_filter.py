@@ -130,13 +130,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, bool]]) -> DataFram
     """page_id, host, path, rule, verdict ("allow" or "block") and score for the url of each page.
 
     ``rule`` is null where the language models decide; score is null where a rule
-    does.  A null url or one without "://" has an empty host and path and is judged
-    by the models as an empty URL.  Repeated rows each get a verdict.
+    does.  A null url or one without "://" has an empty host and path.  The models
+    judge the whole url, query and fragment included, and a null one as empty.  Repeated rows each get a verdict.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("text"))
     rule, accept = fitting_rule(F.col("host"), F.col("path"), rules)
-    parts = parts.select("page_id", "host", "path", rule.alias("rule"), accept.alias("accept"), F.concat("host", "path").alias("text"))
+    parts = parts.select("page_id", "host", "path", rule.alias("rule"), accept.alias("accept"), "text")
     scores, threshold = score_texts(materialize(parts.groupBy("text", "accept").agg(F.count("*").alias("n"))))
     judged = parts.where("accept is not null").withColumn("score", F.lit(None).cast("double"))
     judged = judged.unionByName(parts.where("accept is null").join(scores, "text"))

@@ -187,16 +187,15 @@ def test_url_scores_match_counting_every_character_run(spark):
     urls = ["http://" + host + "/" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60)) for host in ["a.org", "b.com/de"] * 2000 + ["c.net"] * 5]
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
     out = {r.page_id: r.score for r in url_filter.judge_urls(rows, url_filter.CORPUS_RULES).collect()}
-    text = F.regexp_replace("url", "^http://", "")
-    learnt = [r for r in rows.select("page_id", text.alias("text"), (F.pmod(F.xxhash64(text), F.lit(url_filter.CALIBRATION_SHARE)) > 0).alias("seen")).collect() if r.seen and r.page_id < 4000]
+    learnt = [r for r in rows.select("page_id", "url", (F.pmod(F.xxhash64("url"), F.lit(url_filter.CALIBRATION_SHARE)) > 0).alias("seen")).collect() if r.seen and r.page_id < 4000]
     counts, contexts = [Counter(), Counter()], [Counter(), Counter()]
     for r in learnt:
-        marked = "\n" * 5 + r.text + "\n"
+        marked = "\n" * 5 + r.url + "\n"
         for i in range(5, len(marked)):
             counts[r.page_id % 2].update(marked[i - k : i + 1] for k in range(5))
             contexts[r.page_id % 2].update(marked[i - k : i] for k in range(5))
     for page in range(4000, 4005):
-        marked, score = "\n" * 5 + urls[page].removeprefix("http://") + "\n", 0.0
+        marked, score = "\n" * 5 + urls[page] + "\n", 0.0
         for i in range(5, len(marked)):
             for side, sign in ((0, 1), (1, -1)):
                 p = 1 / 256
@@ -206,6 +205,13 @@ def test_url_scores_match_counting_every_character_run(spark):
         assert abs(out[page] - score / (len(marked) - 5)) < 1e-6
 
 
+def test_urls_are_judged_by_their_query_and_without_a_scheme(spark):
+    rows = [(10 + i, f"http://a.org/p?topic=good-news-{i}") for i in range(200)] + [(300 + i, f"http://b.com/de/p?topic=casino-{i}") for i in range(200)]
+    rows += [(1, "http://c.net/p?topic=good-news-7"), (2, "http://c.net/p?topic=casino-7"), (3, "c.net/p?topic=good-news-7"), (4, "c.net/p?topic=casino-7")]
+    out = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string"), url_filter.CORPUS_RULES).collect()}
+    assert [out[i] for i in (1, 2, 3, 4)] == ["allow", "block"] * 2
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     benchmark = spark.createDataFrame([(1, "one two three four five six")], "item_id bigint, text string")
     for result in (packing.pack_documents(empty), sharding.shard_documents(empty, 3), simhash.near_duplicates(empty), passages.cut_recurring_passages(empty), line_dedup.dedup_lines(empty), decontamination.find_leaks(empty, benchmark)):
