@@ -19,6 +19,7 @@ into single windows, so a passage in very many documents costs little more than
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -102,30 +103,39 @@ def find_runs(keyed: DataFrame, window: int, head: int) -> DataFrame:
 
 
 class SuffixLevels:
-    """Sorted arrays of suffix heads, at most one for each power of two batches."""
+    """Sorted arrays of suffix heads, at most one for each power of two batches, and the tables made from them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.levels: dict[int, DataFrame] = {}
-        self.written = 0
+        self.written: dict[DataFrame, str] = {}
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        path = f"{self.folder}/{kind}-{self.written}"
-        self.written += 1
+    def write(self, rows: DataFrame, kind: str) -> DataFrame:
+        path = f"{self.folder}/{kind}-{len(self.written)}"
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        table = self.spark.read.schema(rows.schema).parquet(path)
+        self.written[table] = path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this object has written and nobody reads any more."""
+        for table in tables:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.written[table])
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def add(self, runs: DataFrame) -> DataFrame:
         """Index one batch; returns the heads it shares with an earlier batch or repeats itself."""
-        new = self._write(runs.groupBy("head").agg(F.count("*").alias("n")).sortWithinPartitions("head"), "array")
+        new = self.write(runs.groupBy("head").agg(F.count("*").alias("n")).sortWithinPartitions("head"), "array")
         shared = new.where("n > 1").select("head")
         for level in self.levels.values():
             shared = shared.union(new.select("head").join(level.select("head").hint("merge"), "head"))
-        shared = self._write(shared.distinct(), "shared")
+        shared = self.write(shared.distinct(), "shared")
         size = 0
         while size in self.levels:
-            both = new.union(self.levels.pop(size)).groupBy("head").agg(F.sum("n").alias("n"))
-            new, size = self._write(both.sortWithinPartitions("head"), "array"), size + 1
+            level = self.levels.pop(size)
+            both = self.write(new.union(level).groupBy("head").agg(F.sum("n").alias("n")).sortWithinPartitions("head"), "array")
+            self.drop(new, level)
+            new, size = both, size + 1
         self.levels[size] = new
         return shared
 
@@ -145,7 +155,7 @@ def having(rows: DataFrame, counted: DataFrame, keys: list[str]) -> DataFrame:
 def settle(levels: SuffixLevels, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs that repeat as a whole, and one run of each kind whose head has runs of several kinds."""
     alike = ["head", "a", "b"]
-    kinds = levels._write(runs.groupBy(*alike).agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "home", "start", "n", "anchor")).alias("run")), "kinds")
+    kinds = levels.write(runs.groupBy(*alike).agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "home", "start", "n", "anchor")).alias("run")), "kinds")
     whole = having(runs, kinds.where("n > 1"), alike)
     mixed = kinds.groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
     return whole, having(kinds, mixed, ["head"]).select("run.*")
@@ -194,31 +204,25 @@ def cut_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, head: int
     empty.  Rows that repeat doc_id and text each count as a document.
     """
     spark = docs.sparkSession
-    folder = new_work_dir(spark, "suffixes")
     keyed = with_keys(docs)
-    found = find_runs(keyed, window, head).withColumn("batch", F.pmod(F.xxhash64(*KEY), F.lit(batches)).cast("int"))
-    found.write.partitionBy("batch").parquet(f"{folder}/runs")
-    runs = spark.read.schema(found.schema).parquet(f"{folder}/runs")
-    levels = SuffixLevels(spark, folder)
-    shared = None
-    for batch in range(batches):
-        heads = levels.add(runs.where(F.col("batch") == batch))
-        shared = heads if shared is None else shared.union(heads)
-    counted = None
-    for level in levels.levels.values():
-        counted = level if counted is None else counted.union(level)
-    counted = counted.join(shared.distinct(), "head", "left_semi").groupBy("head").agg(F.sum("n").alias("n"))
-    runs = levels._write(having(runs.drop("batch"), levels._write(counted, "counted"), ["head"]), "candidates")
+    levels = SuffixLevels(spark, new_work_dir(spark, "suffixes"))
+    found = levels.write(find_runs(keyed, window, head), "runs")
+    batch = F.pmod(F.xxhash64(*KEY), F.lit(batches))
+    shared = reduce(DataFrame.union, [levels.add(found.where(batch == i)) for i in range(batches)]).distinct()
+    counted = reduce(DataFrame.union, levels.levels.values())
+    counted = counted.join(shared, "head", "left_semi").groupBy("head").agg(F.sum("n").alias("n"))
+    runs = levels.write(having(found, levels.write(counted, "counted"), ["head"]), "candidates")
+    levels.drop(found, *levels.levels.values())
     whole, mixed = settle(levels, runs)
-    texts = levels._write(covered_texts(keyed, mixed, window), "texts")
-    shorter = levels._write(split_runs(texts, window, min(RUN_WINDOWS, window)), "shorter")
+    texts = levels.write(covered_texts(keyed, mixed, window), "texts")
+    shorter = levels.write(split_runs(texts, window, min(RUN_WINDOWS, window)), "shorter")
     whole_shorter, mixed = settle(levels, shorter)
     mixed = mixed.select(*KEY, "home", F.col("start").alias("from"), F.col("n").alias("count"))
     inner = texts.join(mixed, [*KEY, "home"]).select(
         *KEY, "home", F.col("from").alias("start"), F.col("count").alias("n"), "anchor",
         F.substring("text", (F.col("from") - F.col("start") + 1).cast("int"), (F.col("count") + window - 1).cast("int")).alias("text"),
     )
-    whole_single, _ = settle(levels, levels._write(split_runs(inner, window, 1), "single"))
+    whole_single, _ = settle(levels, levels.write(split_runs(inner, window, 1), "single"))
     repeated = whole.union(whole_shorter).union(whole_single)
     spans = repeated.groupBy(*KEY).agg(F.collect_set(F.struct("start", (F.col("start") + F.col("n") + window - 1).alias("stop"))).alias("spans"))
     return keyed.join(spans, KEY, "left").select("doc_id", "text", "spans").mapInArrow(cut_spans, CUT)
