@@ -24,7 +24,7 @@ from ..functions.labels import (
 )
 from ..functions.numbers import SUM_TYPE, VALUE_TYPE, parse_br_null, parse_br_zero
 from ..functions.text import is_blank
-from ..sources.extract_lines import FILE_KEYS, ExtractSet, bind_lines, with_entity
+from ..sources.extract_lines import FILE_KEYS, VERSION_KEYS, ExtractSet, file_lineage
 
 FACT_COLUMNS = [
     "id", "period", "year", "month", "entity_code", "entity_name", "category", "measure",
@@ -42,8 +42,8 @@ def read_cells(es: ExtractSet) -> DataFrame:
     Uses each file's latest version, whatever its name; a version with fewer
     than two non-blank lines gives nothing.
     """
-    latest = es.versions.filter(F.col("is_latest") & F.col("enough_lines"))
-    lines = bind_lines(es.clean, latest)
+    latest = es.described.filter(F.col("is_latest") & F.col("enough_lines"))
+    lines = es.with_headers(es.lines_of(latest))
     return lines.select(
         "folder", "file_name", "line_no",
         F.posexplode("header_cells").alias("pos", "header"),
@@ -57,15 +57,13 @@ def read_cells(es: ExtractSet) -> DataFrame:
 
 def lineage(es: ExtractSet) -> DataFrame:
     """Measure, period and lineage name of every landed file, read from its name."""
-    return (
-        es.versions.filter("is_latest")
-        .select("folder", "file_name", "measure", "period", "year", "month", "source_file")
-    )
+    names = file_lineage(es.raw.select(*FILE_KEYS).distinct())
+    return names.select(*FILE_KEYS, "measure", "period", "year", "month", "source_file")
 
 
 def classify_columns(es: ExtractSet) -> DataFrame:
     """Role of each header column of each chosen version."""
-    return es.chosen.select("folder", "file_name", F.explode("columns").alias("c")).select(
+    return es.with_headers(es.chosen).select("folder", "file_name", F.explode("columns").alias("c")).select(
         "folder", "file_name", F.col("c.idx").cast("int").alias("col_no"),
         F.col("c.header").alias("header"), F.col("c.role").alias("role"),
     )
@@ -78,7 +76,7 @@ def split_entity_labels(es: ExtractSet) -> DataFrame:
     )
 
 
-def explode_cells(lines: DataFrame, keep: list[str], roles: tuple[str, ...]) -> DataFrame:
+def explode_cells(es: ExtractSet, lines: DataFrame, keep: list[str], roles: tuple[str, ...]) -> DataFrame:
     """One row per header column with a role in ``roles`` and its raw cell (NULL past a short line's end).
 
     Header, roles and cells are zipped by position and exploded once; the
@@ -86,7 +84,7 @@ def explode_cells(lines: DataFrame, keep: list[str], roles: tuple[str, ...]) ->
     lambda runs and each output row carries only its own cell.
     """
     zipped = F.arrays_zip(F.col("header_cells").alias("header"), F.col("roles").alias("role"), F.col("cells").alias("raw"))
-    x = lines.select(*keep, F.posexplode(zipped).alias("pos", "c"))
+    x = es.with_headers(lines).select(*keep, F.posexplode(zipped).alias("pos", "c"))
     return x.filter(F.col("c.role").isin(*roles)).select(
         *keep, (F.col("pos") + 1).alias("idx"), F.col("c.header").alias("header"),
         F.col("c.role").alias("role"), F.col("c.raw").alias("raw"),
@@ -95,7 +93,7 @@ def explode_cells(lines: DataFrame, keep: list[str], roles: tuple[str, ...]) ->
 
 def measure_cells(es: ExtractSet) -> DataFrame:
     """Category and Total cells of every data line of the chosen versions (one row per cell)."""
-    cells = explode_cells(es.data_lines, ["folder", "file_name", "saved_at", "line_no"], (ROLE_CATEGORY, ROLE_TOTAL))
+    cells = explode_cells(es, es.data_lines, ["folder", "file_name", "saved_at", "line_no"], (ROLE_CATEGORY, ROLE_TOTAL))
     return cells.select("folder", "file_name", "saved_at", "line_no", F.col("idx").alias("col_no"), "role", "raw")
 
 
@@ -108,7 +106,7 @@ def parse_numbers(es: ExtractSet, zero: bool) -> DataFrame:
 
 def parse_period_cells(es: ExtractSet) -> DataFrame:
     """Distinct raw period cells of the data lines with the month they name."""
-    raw = es.data_lines.select(
+    raw = es.with_headers(es.data_lines).select(
         F.explode(F.filter("columns", lambda c: c["role"] == "period")).alias("c"), "cells"
     ).select(F.get(F.col("cells"), F.col("c.idx") - 1).alias("raw")).distinct()
     p = parse_period_text("raw")
@@ -126,7 +124,7 @@ def build_facts(es: ExtractSet, loaded_at=None, keep_margins: bool = False) -> D
         lines = lines.filter(~F.col("is_footer"))
     wanted = (ROLE_CATEGORY, ROLE_TOTAL) if keep_margins else (ROLE_CATEGORY,)
     keep = ["id_base", "id_stride", "line_no", "period", "year", "month", "entity_code", "entity_name", "measure", "source_file"]
-    cells = explode_cells(lines, keep, wanted)
+    cells = explode_cells(es, lines, keep, wanted)
     value = parse_br_null(F.col("raw"), trimmed=True)
     measure = F.col("measure")
     return cells.select(
@@ -159,10 +157,8 @@ def declared_total(lines: DataFrame) -> Column:
 
 def total_lines(es: ExtractSet) -> DataFrame:
     """Entity lines of quantity and amount files with their declared total."""
-    return (
-        es.data_lines.filter(F.col("measure").isin(*MEASURES) & ~F.col("is_footer"))
-        .withColumn("declared", declared_total(es.data_lines))
-    )
+    lines = es.with_headers(es.data_lines.filter(F.col("measure").isin(*MEASURES) & ~F.col("is_footer")))
+    return lines.withColumn("declared", declared_total(lines))
 
 
 def build_totals(es: ExtractSet) -> DataFrame:
@@ -202,24 +198,41 @@ def category_months(facts: DataFrame) -> DataFrame:
     return c.select("period", F.year("period").alias("year"), F.month("period").alias("month"), "category", "quantity", "amount")
 
 
-def ingest_manifest(es: ExtractSet, facts: DataFrame) -> DataFrame:
-    """One status line per file: name-derived measure and period, status, data lines and facts."""
+def file_status(es: ExtractSet) -> DataFrame:
+    """Every landed file with its latest version and whether it loads; reads no line beyond its blankness."""
     any_filled = F.max("enough_lines").over(Window.partitionBy(*FILE_KEYS))
     latest = es.versions.withColumn("any_filled", any_filled).filter("is_latest")
-    latest = latest.select(*FILE_KEYS, "saved_at", "versions", "measure", "period", "any_filled")
-    lines = es.data_lines.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("data_lines"))
-    fact_rows = facts.groupBy("source_file").agg(F.count(F.lit(1)).alias("fact_rows"))
     status = (
         F.when(F.col("period").isNull(), F.lit("skipped_no_period"))
         .when(~F.col("any_filled"), F.lit("skipped_empty"))
         .otherwise(F.lit("loaded"))
     )
-    m = (
-        latest.withColumn("status", status)
-        .withColumn("source_file", F.concat_ws("/", *FILE_KEYS))
-        .join(lines, FILE_KEYS, "left")
-        .join(fact_rows, "source_file", "left")
-    )
+    return latest.select(*FILE_KEYS, "saved_at", "versions", "measure", "period", status.alias("status"))
+
+
+def line_counts(es: ExtractSet) -> DataFrame:
+    """Data lines and facts of each chosen version: folder, file_name, data_lines, fact_rows.
+
+    Lines are only numbered, not split; just those that may be the footer, for the word
+    in them, are read for their label.
+    """
+    heads = es.chosen.select(*VERSION_KEYS, "header_line_no")
+    numbers = es.clean.filter("filled").select(*VERSION_KEYS, "line_no").join(heads, VERSION_KEYS)
+    lines = numbers.filter(F.col("line_no") > F.col("header_line_no")).select(*FILE_KEYS, "line_no").distinct()
+    lines = lines.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("data_lines"))
+    may_be_footer = F.lower(F.replace("text", F.lit('"'), F.lit(""))).contains("total")
+    footers = es.lines_of(es.chosen, may_be_footer).filter("is_footer")
+    footers = footers.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("footers"))
+    categories = F.size(F.filter("roles", lambda r: r == ROLE_CATEGORY))
+    width = es.with_headers(es.chosen).select(*FILE_KEYS, categories.alias("categories"))
+    counts = lines.join(footers, FILE_KEYS, "left").join(width, FILE_KEYS)
+    facts = (F.col("data_lines") - F.coalesce("footers", F.lit(0))) * F.col("categories")
+    return counts.select(*FILE_KEYS, "data_lines", facts.alias("fact_rows"))
+
+
+def ingest_manifest(es: ExtractSet) -> DataFrame:
+    """One status line per file: name-derived measure and period, status, data lines and facts."""
+    m = file_status(es).join(line_counts(es), FILE_KEYS, "left")
     loaded = F.col("status") == "loaded"
     return m.select(
         *FILE_KEYS, "saved_at", "versions", "measure", "period", "status",
@@ -268,9 +281,9 @@ def quarantine_rejects(es: ExtractSet) -> DataFrame:
 
 def version_totals(es: ExtractSet) -> DataFrame:
     """Every loadable quantity or amount version with its entity lines and summed declared totals."""
-    loadable = es.versions.filter(F.col("loadable") & F.col("measure").isin(*MEASURES))
-    lines = with_entity(bind_lines(es.clean, loadable.withColumns({"id_base": F.lit(0), "id_stride": F.lit(0)})))
-    lines = lines.filter(~F.col("is_footer")).withColumn("declared", declared_total(lines))
+    loadable = es.described.filter(F.col("loadable") & F.col("measure").isin(*MEASURES))
+    lines = es.with_headers(es.lines_of(loadable).filter(~F.col("is_footer")))
+    lines = lines.withColumn("declared", declared_total(lines))
     sums = lines.groupBy(*FILE_KEYS, "saved_at").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("declared").cast(SUM_TYPE).alias("total")
     )

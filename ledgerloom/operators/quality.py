@@ -13,8 +13,8 @@ from .ingest import version_totals
 
 def declared_total_check(es: ExtractSet) -> DataFrame:
     """Entity lines whose declared Total differs from the sum of their category cells."""
-    lines = es.data_lines.filter(
-        F.col("measure").isin(*MEASURES) & ~F.col("is_footer") & (F.col("total_idx") > 0)
+    lines = es.with_headers(
+        es.data_lines.filter(F.col("measure").isin(*MEASURES) & ~F.col("is_footer") & (F.col("total_idx") > 0))
     )
     declared = parse_br_zero(F.get(F.col("cells"), F.col("total_idx") - 1)).cast(VALUE_TYPE)
     computed = F.aggregate(
@@ -34,7 +34,7 @@ def declared_total_check(es: ExtractSet) -> DataFrame:
 def category_presence(es: ExtractSet, facts: DataFrame) -> DataFrame:
     """Per category header and measure: first and last month listed, months listed, months producing."""
     listed = (
-        es.chosen.filter(F.col("measure").isin(*MEASURES))
+        es.with_headers(es.chosen.filter(F.col("measure").isin(*MEASURES)))
         .select("measure", "period", F.explode(F.filter("columns", lambda c: c["role"] == ROLE_CATEGORY)).alias("c"))
         .select(F.col("c.header").alias("category"), "measure", "period")
     )

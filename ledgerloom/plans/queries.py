@@ -74,7 +74,7 @@ def load_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch load of every landed file: writes facts, manifest, rejects and report; returns the facts."""
     out = new_work_dir(spark, "load")
     paths = load.run_load(extracts(spark, base_dir), out)
-    return load.read_facts(spark, paths["facts"])
+    return load.fact_table(spark, paths["facts"]).read()
 
 
 def read_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,24 +106,21 @@ def parse_period_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    es = extracts(spark, base_dir)
-    return ingest.ingest_manifest(es, ingest.build_facts(es))
+    return ingest.ingest_manifest(extracts(spark, base_dir))
 
 
 def quarantine_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected files, lines and cells; written beside a fact table, returned read back."""
-    es = extracts(spark, base_dir)
+    rejects = ingest.quarantine_rejects(extracts(spark, base_dir))
     out = new_work_dir(spark, "rejects")
-    ingest.quarantine_rejects(es).write.mode("overwrite").partitionBy("level").parquet(out)
-    cols = ["folder", "file_name", "saved_at", "level", "reason", "line_no", "col_no", "raw"]
-    return spark.read.parquet(out).select(*cols)
+    rejects.write.partitionBy("level").parquet(out)
+    return spark.read.schema(rejects.schema).parquet(out).select(*rejects.columns)
 
 
 def build_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals stored per source file (so a reload replaces its part), merged on read."""
     out = new_work_dir(spark, "totals")
-    load.write_totals(extracts(spark, base_dir), out)
-    return load.merge_totals(spark.read.parquet(out))
+    return load.merge_totals(load.write_totals(extracts(spark, base_dir), out))
 
 
 def build_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,16 +148,14 @@ def scan_extracts(spark: SparkSession, base_dir: str, measure: str = QUANTITY) -
 
 
 def merge_into_loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The old long table after replacing every reloaded file's rows in place.
+    """The old long table after replacing every reloaded file's rows, in one step.
 
-    The export is first copied into a table partitioned by source file; the
-    upsert then replaces the reloaded files' partitions in one job commit.
+    The export starts a table that knows which rows belong to which source file.
     """
     old = _loaded_rows(spark, base_dir)
-    table = new_work_dir(spark, "loaded_rows")
-    old.write.mode("overwrite").partitionBy("source_file").parquet(table)
+    table = load.loaded_table(spark, new_work_dir(spark, "loaded_rows"), old)
     load.upsert_loaded_rows(extracts(spark, base_dir), table)
-    return spark.read.parquet(table).select(*old.columns)
+    return table.read().select(*old.columns)
 
 
 def export_facts_jdbc(spark: SparkSession, base_dir: str, url: str | None = None, table: str = "FACTS", batch_size: int = 500) -> DataFrame:
@@ -187,8 +182,7 @@ def load_extracts_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    es = extracts(spark, base_dir)
-    return coverage.missing_extracts(ingest.ingest_manifest(es, ingest.build_facts(es)))
+    return coverage.missing_extracts(ingest.file_status(extracts(spark, base_dir)))
 
 
 def expected_extracts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ a hot file is spread over many tasks while each task still writes few files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import (
-    ROLE_CATEGORY,
     ROLE_CODE,
     ROLE_ENTITY,
     ROLE_TOTAL,
@@ -69,18 +68,17 @@ def file_lineage(df: DataFrame) -> DataFrame:
 
 
 def file_versions(clean: DataFrame) -> DataFrame:
-    """One row per saved version, with its header and loadability.
+    """One row per saved version, with its loadability; only numbers are aggregated, no text.
 
-    Columns: version keys, header_line_no, last_line_no, header_text, n_bytes,
-    buckets, lineage, enough_lines, loadable, versions (per file), is_latest,
-    load_rank (1 = the version the load uses), version_no (order among the
-    file's loadable versions, oldest first).
+    Columns: version keys, header_line_no, last_line_no, n_bytes, buckets, lineage,
+    enough_lines, loadable, versions (per file), is_latest, load_rank (1 = the
+    version the load uses), version_no (order among the file's loadable versions,
+    oldest first).
     """
     filled = F.col("filled")
     agg = clean.groupBy(*VERSION_KEYS).agg(
         F.min(F.when(filled, F.col("line_no"))).alias("header_line_no"),
         F.max(F.when(filled, F.col("line_no"))).alias("last_line_no"),
-        F.min_by(F.when(filled, F.col("text")), F.when(filled, F.col("line_no"))).alias("header_text"),
         F.sum(F.length("text") + 1).alias("n_bytes"),
     )
     v = file_lineage(agg)
@@ -105,55 +103,71 @@ def file_versions(clean: DataFrame) -> DataFrame:
     )
 
 
-def describe_headers(versions: DataFrame) -> DataFrame:
-    """Add header cells, their roles and the positions of the key columns (1-based, 0 = none)."""
-    h = versions.withColumn("header_cells", split_cells("header_text"))
+def header_keys(clean: DataFrame, versions: DataFrame, fits: bool) -> DataFrame:
+    """The header text of every version that has one, with the key it goes by: version keys, header_key, header_text."""
+    lines = versions.select(*VERSION_KEYS, F.col("header_line_no").alias("line_no"))
+    first = clean.join(broadcast_if(lines, fits), LINE_KEYS, "inner")
+    return first.groupBy(*VERSION_KEYS).agg(F.first("text").alias("header_text")).withColumn("header_key", F.xxhash64("header_text"))
+
+
+def describe_headers(headers: DataFrame) -> DataFrame:
+    """The dictionary of distinct headers: cells, their roles and the positions of the key columns (1-based, 0 = none).
+
+    Many files share one header, so the arrays are kept here once and lines carry the key.
+    """
+    h = headers.dropDuplicates(["header_key"]).select("header_key", split_cells("header_text").alias("header_cells"))
     h = h.withColumn("roles", header_roles(F.col("header_cells")))
     idx = F.sequence(F.lit(1), F.greatest(F.size("header_cells"), F.lit(1)))
-    cols = F.arrays_zip(idx.alias("idx"), F.col("header_cells").alias("header"), F.col("roles").alias("role"))
     return h.withColumns(
         {
             "n_cols": F.size("header_cells"),
             "entity_idx": F.array_position("roles", ROLE_ENTITY).cast("int"),
             "code_idx": F.array_position("roles", ROLE_CODE).cast("int"),
             "total_idx": F.array_position("roles", ROLE_TOTAL).cast("int"),
-            "columns": cols,
-            "cat_cols": F.filter(cols, lambda c: c["role"] == ROLE_CATEGORY),
+            "columns": F.arrays_zip(idx.alias("idx"), F.col("header_cells").alias("header"), F.col("roles").alias("role")),
         }
     )
 
 
-def with_id_base(chosen: DataFrame) -> DataFrame:
-    """Give every chosen version a disjoint id range: ``id = id_base + line_no * stride + col_no``.
-
-    The ranges are laid out in source-file order over the small table of
-    chosen versions (one row per file), so ids are unique and deterministic.
-    """
-    stride = (F.col("n_cols") + 1).cast("long")
-    span = (F.col("last_line_no").cast("long") + 1) * stride
-    w = Window.orderBy("source_file", "saved_at").rowsBetween(Window.unboundedPreceding, -1)
-    return chosen.withColumns({"id_stride": stride, "id_base": F.coalesce(F.sum(span).over(w), F.lit(0)).cast("long")})
+HEADER_ARRAYS = ["header_cells", "roles", "columns"]
 
 
-def bind_lines(clean: DataFrame, selected: DataFrame, include_header: bool = False) -> DataFrame:
-    """Data lines of the selected versions, each with its version's header description.
+def id_spans(chosen: DataFrame) -> DataFrame:
+    """Give every chosen version a disjoint id range: ``id = id_base + line_no * id_stride + col_no``.
 
-    Copies of a line (same version and line_no) are kept once.  Blank lines
-    are dropped; ``include_header`` keeps the header line too.
+    The ranges are laid out in source-file order.  Each task adds up its own slice of
+    the files; only one sum per slice is added up across them.
+    """
+    stride = (F.col("n_cols") + 1).cast("long")
+    files = chosen.select(*VERSION_KEYS, stride.alias("id_stride"), ((F.col("last_line_no") + 1) * stride).alias("span"))
+    # materialized once, so that both readers below see the same slices
+    sliced = materialize(files.repartitionByRange(*VERSION_KEYS).withColumn("slice", F.spark_partition_id()))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy("slice").agg(F.sum("span").alias("total"))
+    slices = slices.select("slice", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("slice").orderBy(*VERSION_KEYS).rowsBetween(Window.unboundedPreceding, -1)
+    base = F.col("offset") + F.coalesce(F.sum("span").over(inside), F.lit(0))
+    return sliced.join(F.broadcast(slices), "slice").select(*VERSION_KEYS, "id_stride", "span", base.alias("id_base"))
+
+
+def bind_lines(clean: DataFrame, selected: DataFrame, fits: bool) -> DataFrame:
+    """Data lines of the selected versions, each with its version's columns and header key.
+
+    Copies of a line (same version and line_no) are kept once; blank lines are dropped.
+    ``fits`` says that the selected versions are few enough to be broadcast.
     """
-    small, fits = measured_small(selected)
-    slim = broadcast_if(small.select(*VERSION_KEYS, "header_line_no", "buckets"), fits)
-    lines = clean.filter("filled").join(slim, VERSION_KEYS, "inner")
-    first = F.col("line_no") >= F.col("header_line_no") if include_header else F.col("line_no") > F.col("header_line_no")
-    lines = lines.filter(first).withColumn("bucket", F.pmod(F.xxhash64("line_no"), F.col("buckets")).cast("int"))
+    slim = broadcast_if(selected.select(*VERSION_KEYS, "header_line_no", "buckets"), fits)
+    lines = clean.filter("filled").join(slim, VERSION_KEYS, "inner").filter(F.col("line_no") > F.col("header_line_no"))
+    lines = lines.withColumn("bucket", F.pmod(F.xxhash64("line_no"), F.col("buckets")).cast("int"))
     # The shuffle that drops copies is keyed by file and salt bucket; the
     # distinct's grouping contains those keys, so it needs no second exchange.
-    # Its width is pinned to the shuffle setting: the work after it (splitting
-    # and parsing every cell) is CPU-heavy for its byte size, so byte-based
-    # coalescing would leave too few tasks.
-    width = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Its width is the shuffle setting, or more if tasks would exceed the bucket size:
+    # the work after it (splitting and parsing every cell) is CPU-heavy for its byte
+    # size, so byte-based coalescing would leave too few tasks.
+    n_bytes = selected.agg(F.sum("n_bytes")).first()[0] or 0
+    width = max(int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // BUCKET_BYTES))
     lines = lines.repartition(width, "folder", "file_name", "bucket").select(*LINE_KEYS, "bucket", "text").distinct()
-    lines = lines.join(broadcast_if(small.drop("header_text"), fits), VERSION_KEYS, "inner")
+    lines = lines.join(broadcast_if(selected, fits), VERSION_KEYS, "inner")
     # Split inside a generator: later filters on entity fields then read the
     # split cells instead of having the split inlined into each condition.
     return lines.select("*", F.inline(F.array(F.struct(split_cells("text").alias("cells")))))
@@ -194,6 +208,8 @@ class ExtractSet:
         self.years = sorted(set(years)) if years else None
         self.clean = clean_lines(lines)
         self._versions = None
+        self._headers = None
+        self._described = None
         self._chosen = None
         self._data_lines = None
 
@@ -205,22 +221,56 @@ class ExtractSet:
     def versions(self) -> DataFrame:
         """One row per saved version (a small table), computed once and checkpointed."""
         if self._versions is None:
-            self._versions = materialize(describe_headers(file_versions(self.clean)))
+            self._versions, self._fits = measured_small(file_versions(self.clean))
         return self._versions
 
+    @property
+    def headers(self) -> DataFrame:
+        """The dictionary of distinct headers, by header_key."""
+        self._find_headers()
+        return self._headers
+
+    @property
+    def described(self) -> DataFrame:
+        """The versions that have a header, with its key and the positions of its key columns."""
+        self._find_headers()
+        return self._described
+
+    def _find_headers(self) -> None:
+        if self._headers is None:
+            keys = materialize(header_keys(self.clean, self.versions, self._fits))
+            self._headers, self._headers_fit = measured_small(describe_headers(keys))
+            places = self._headers.drop(*HEADER_ARRAYS)
+            self._described = materialize(self.versions.join(keys.drop("header_text"), VERSION_KEYS).join(places, "header_key"))
+
     @property
     def chosen(self) -> DataFrame:
         """The version each file loads from (its latest loadable one), with id ranges."""
         if self._chosen is None:
-            chosen = self.versions.filter(F.col("load_rank") == 1)
+            chosen = self.described.filter(F.col("load_rank") == 1)
             if self.years:
                 chosen = chosen.filter(F.col("year").isin(self.years))
-            self._chosen = with_id_base(chosen)
+            self._chosen = materialize(chosen.join(id_spans(chosen), VERSION_KEYS))
         return self._chosen
 
+    @property
+    def id_span(self) -> int:
+        """How many ids the load of the chosen versions lays out."""
+        return self.chosen.agg(F.max(F.col("id_base") + F.col("span"))).first()[0] or 0
+
     @property
     def data_lines(self) -> DataFrame:
         """Data lines (footer included) of the chosen versions, with entity fields."""
         if self._data_lines is None:
-            self._data_lines = with_entity(bind_lines(self.clean, self.chosen))
+            self._data_lines = self.lines_of(self.chosen)
         return self._data_lines
+
+    def lines_of(self, selected: DataFrame, containing: Column | None = None) -> DataFrame:
+        """Data lines of some of the described versions, with entity fields; only those that meet a condition on ``text``."""
+        clean = self.clean if containing is None else self.clean.filter(containing)
+        return with_entity(bind_lines(clean, selected, self._fits))
+
+    def with_headers(self, rows: DataFrame) -> DataFrame:
+        """Rows that carry a header_key with their header's cells, roles and columns."""
+        arrays = self.headers.select("header_key", *HEADER_ARRAYS)
+        return rows.join(broadcast_if(arrays, self._headers_fit), "header_key")

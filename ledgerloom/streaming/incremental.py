@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators import ingest
-from ..plans.load import read_facts, write_facts
-from ..session import bounded_broadcast
+from ..plans.load import fact_table, load_facts
+from ..session import broadcast_if, measured_small
 from ..sources.extract_lines import FILE_KEYS, ExtractSet
 from ..sources.pages import page_failures, page_payloads, pages_to_extracts
 
-# Ids of one micro-batch live in their own block, above every earlier batch.
-BATCH_ID_SHIFT = 40
-
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of a Parquet folder, or of a single Parquet file (watched in its folder)."""
@@ -40,13 +36,12 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files
 class IncrementalLoad:
     """Streaming load of landed extract lines into the partitioned fact table.
 
-    Every micro-batch is first staged (raw lines appended, partitioned by
-    folder and file name).  The files it touches are then rebuilt from all
-    their staged lines, read through partition pruning: the version each loads
-    from is chosen again, and their fact partitions are replaced by dynamic
-    overwrite.  A version that arrives over several micro-batches is rebuilt
-    as its lines arrive; a later version that is not loadable leaves the
-    earlier rows in place.  A replayed micro-batch appends identical copies of
+    Every micro-batch is first staged (raw lines appended, gathered and partitioned by
+    folder).  The files it touches are then rebuilt from all their staged lines: the
+    version each loads from is chosen again, and all their rows are replaced in one step,
+    also where that version has no facts.  A version that arrives over several
+    micro-batches is rebuilt as its lines arrive; a later version that is not loadable
+    leaves the earlier rows in place.  A replayed micro-batch appends identical copies of
     lines, which the load drops like any delivered-twice copy.
     """
 
@@ -59,14 +54,11 @@ class IncrementalLoad:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("append").partitionBy(*FILE_KEYS).parquet(self.staging)
-        touched, _ = bounded_broadcast(batch.select(*FILE_KEYS).distinct())
+        batch.hint("rebalance", F.col("folder")).write.mode("append").partitionBy("folder").parquet(self.staging)
+        touched, fits = measured_small(batch.select(*FILE_KEYS).distinct())
         staged = spark.read.schema(batch.schema).parquet(self.staging)
-        lines = staged.join(touched, FILE_KEYS, "left_semi")
-        es = ExtractSet(lines)
-        facts = ingest.build_facts(es, self.loaded_at)
-        facts = facts.withColumn("id", F.col("id") + F.lit(batch_id << BATCH_ID_SHIFT))
-        write_facts(facts, self.facts)
+        lines = staged.join(broadcast_if(touched, fits), FILE_KEYS, "left_semi")
+        load_facts(ExtractSet(lines), self.facts, self.loaded_at)
 
     def run(self, spark: SparkSession, source_path: str, schema: StructType, max_files_per_trigger: int | None = None):
         """Process everything available now, then stop; call again to resume."""
@@ -82,7 +74,7 @@ class IncrementalLoad:
         return q
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_facts(spark, self.facts)
+        return fact_table(spark, self.facts).read()
 
 
 class IncrementalPages:

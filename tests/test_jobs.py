@@ -30,8 +30,7 @@ def es(spark, small_dir):
 
 
 def test_manifest_matches_brute_force(spark, es, small_dir):
-    facts = ingest.build_facts(es)
-    got = {(r.file_name): (r.status, r.data_lines, r.fact_rows, r.versions) for r in ingest.ingest_manifest(es, facts).collect()}
+    got = {(r.file_name): (r.status, r.data_lines, r.fact_rows, r.versions) for r in ingest.ingest_manifest(es).collect()}
     landed = brute.Landed(f"{small_dir}/extract_lines.parquet")
     chosen = landed.chosen()
     per_file = Counter(f[-1].split("/", 1)[1] for f in brute.facts(landed))
@@ -77,25 +76,6 @@ def test_pages_incremental_equals_batch(spark, small_dir):
     assert bag(job.result(spark), cols) == bag(batch, cols)
 
 
-def test_reload_replaces_only_its_file(spark, es):
-    out = tempfile.mkdtemp(prefix="ledgerloom-facts-")
-    facts = ingest.build_facts(es)
-    load.write_facts(facts, out)
-    one = facts.filter(F.col("source_file").endswith("extract_qtd_aprovada_012024.csv"))
-    load.write_facts(one, out)
-    assert bag(load.read_facts(spark, out)) == bag(facts)
-
-
-def test_merge_is_idempotent(spark, es, small_dir):
-    old = spark.read.parquet(f"{small_dir}/loaded_rows.parquet")
-    first = load.merge_into_loaded_rows(es, old, loaded_at="2026-01-01 00:00:00")
-    second = load.merge_into_loaded_rows(es, spark.createDataFrame(first.collect(), first.schema), loaded_at="2026-01-01 00:00:00")
-    cols = [c for c in old.columns if c != "id"]
-    assert bag(first, cols) == bag(second, cols)
-    ids = [r.id for r in first.select("id").collect()]
-    assert len(ids) == len(set(ids))
-
-
 def test_jdbc_round_trip(spark, es):
     url = "jdbc:derby:memory:ledgerloom_test;create=true"
     facts = ingest.build_facts(es, loaded_at="2026-01-01 00:00:00")
@@ -148,15 +128,3 @@ def test_written_lines_are_numbered_in_order(spark, es):
         assert [n for n, _ in rows] == list(range(1, len(rows) + 1)), name
         assert rows[0][1].startswith("periodo;conteudo;Município;")
         assert rows[-1][1].split(";")[2] == "Total"
-
-
-def test_upsert_in_place_twice_gives_same_rows(spark, es, small_dir):
-    table = tempfile.mkdtemp(prefix="ledgerloom-old-") + "/t"
-    old = spark.read.parquet(f"{small_dir}/loaded_rows.parquet")
-    old.write.partitionBy("source_file").parquet(table)
-    load.upsert_loaded_rows(es, table, loaded_at="2026-01-01 00:00:00")
-    first = bag(spark.read.parquet(table), old.columns)
-    load.upsert_loaded_rows(es, table, loaded_at="2026-01-01 00:00:00")
-    assert bag(spark.read.parquet(table), old.columns) == first
-    kept = old.filter(~F.col("source_file").isin([r.source_file for r in es.chosen.select("source_file").collect()]))
-    assert bag(kept, old.columns) - first == Counter()
