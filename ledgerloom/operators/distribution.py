@@ -11,9 +11,13 @@ statistics use Spark's ``percentile`` directly, over one value per month.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import broadcast_if, measured_small
+
 PERCENTS = (25, 50, 75, 90, 99)
 
 # Volume bands of entity totals: right-closed (lo, hi] edges and their labels.
@@ -141,3 +145,41 @@ def box_stats(entity_totals: DataFrame) -> DataFrame:
         "n", "mean", "min", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
         F.when(has, F.col("outliers")).alias("outliers"), "max",
     )
+
+
+def grouped_percentiles(values: DataFrame, group: list[str], value: str, percents) -> DataFrame:
+    """Exact percentiles of ``value`` within each group: the group's columns and p<percent> for each.
+
+    Values are numbered within their group by slices, so a group of any size is spread
+    over many tasks, and only the rows next to the wanted positions are kept.
+    """
+    from .crosstab import number_within
+
+    rows = values.filter(F.col(value).isNotNull()).select(F.struct(*group).alias("g"), F.col(value).cast("double").alias("v"))
+    numbered = number_within(rows, "g", [F.col("v").asc()])
+    sizes = numbered.groupBy("g").agg(F.max("position").alias("n"))
+    small, fits = measured_small(sizes)
+    at = {p: (F.col("n") - 1) * F.lit(p / 100.0) for p in percents}
+    rank = (F.col("position") - 1).cast("double")
+    # A value counts by how near its rank is to the wanted position: 1 at it, 0 from the next rank on.
+    weights = {p: F.greatest(F.lit(0.0), 1.0 - F.abs(rank - x)) for p, x in at.items()}
+    picked = numbered.join(broadcast_if(small, fits), "g").filter(reduce(lambda a, b: a | b, [w > 0 for w in weights.values()]))
+    return picked.groupBy("g").agg(*[F.sum(F.when(w > 0, w * F.col("v"))).alias(f"p{p}") for p, w in weights.items()]).select("g.*", *[f"p{p}" for p in percents])
+
+
+def billing_outliers(panel: DataFrame) -> DataFrame:
+    """Entity, category and month values whose amount per unit lies outside the category's usual range of that year.
+
+    The range reaches 1.5 times the distance between the quartiles beyond them, the
+    quartiles being taken over all entities and months of the category and year.
+    """
+    unit = F.col("amount").cast("double") / F.col("quantity").cast("double")
+    rows = panel.filter((F.col("quantity") > 0) & F.col("amount").isNotNull()).withColumn("unit_amount", unit)
+    quartiles, fits = measured_small(grouped_percentiles(rows, ["category", "year"], "unit_amount", (25, 75)))
+    spread = 1.5 * (F.col("p75") - F.col("p25"))
+    judged = rows.join(broadcast_if(quartiles, fits), ["category", "year"]).withColumns(
+        {"low": F.col("p25") - spread, "high": F.col("p75") + spread}
+    )
+    return judged.filter((F.col("unit_amount") < F.col("low")) | (F.col("unit_amount") > F.col("high"))).select(
+        "period", "entity_code", "entity_name", "category", "quantity", "amount", "unit_amount", "low", "high"
+    )

@@ -211,7 +211,7 @@ def file_status(es: ExtractSet) -> DataFrame:
 
 
 def line_counts(es: ExtractSet) -> DataFrame:
-    """Data lines and facts of each chosen version: folder, file_name, data_lines, fact_rows.
+    """What each chosen version holds: folder, file_name, data_lines, footers, categories, fact_rows.
 
     Lines are only numbered, not split; just those that may be the footer, for the word
     in them, are read for their label.
@@ -225,9 +225,8 @@ def line_counts(es: ExtractSet) -> DataFrame:
     footers = footers.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("footers"))
     categories = F.size(F.filter("roles", lambda r: r == ROLE_CATEGORY))
     width = es.with_headers(es.chosen).select(*FILE_KEYS, categories.alias("categories"))
-    counts = lines.join(footers, FILE_KEYS, "left").join(width, FILE_KEYS)
-    facts = (F.col("data_lines") - F.coalesce("footers", F.lit(0))) * F.col("categories")
-    return counts.select(*FILE_KEYS, "data_lines", facts.alias("fact_rows"))
+    counts = width.join(lines, FILE_KEYS).join(footers, FILE_KEYS, "left").fillna(0, ["footers"])
+    return counts.withColumn("fact_rows", (F.col("data_lines") - F.col("footers")) * F.col("categories"))
 
 
 def ingest_manifest(es: ExtractSet) -> DataFrame:

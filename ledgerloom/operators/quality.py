@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import AMOUNT, MEASURES, QUANTITY, ROLE_CATEGORY
 from ..functions.numbers import SUM_TYPE, VALUE_TYPE, parse_br_zero
+from ..session import materialize
 from ..sources.extract_lines import ExtractSet
-from .ingest import version_totals
+from .ingest import explode_cells, version_totals
 
 
 def declared_total_check(es: ExtractSet) -> DataFrame:
@@ -57,6 +58,67 @@ def category_presence(es: ExtractSet, facts: DataFrame) -> DataFrame:
     )
 
 
+def underreporting_watch(totals: DataFrame, least: int = 2) -> DataFrame:
+    """Entities with at least ``least`` months on file in which they produced nothing or are missing.
+
+    ``longest_silence`` counts successive months on file; months that no entity reported
+    are no months on file.
+    """
+    rows = totals.filter(F.col("entity_code").isNotNull() & F.col("quantity").isNotNull())
+    months = rows.select("period").distinct()
+    # One row with the months on file, a few hundred at most.
+    calendar = months.agg(F.array_sort(F.collect_list("period")).alias("months"))
+    sums = rows.groupBy("entity_code", "period").agg(F.sum("quantity").alias("q"), F.min("entity_name").alias("name"))
+    latest_first = F.struct((-F.unix_date("period")).alias("at"), "name")
+    entity = sums.groupBy("entity_code").agg(
+        F.min(F.when(F.col("name").isNotNull(), latest_first)).alias("named"),
+        F.count(F.lit(1)).alias("present"),
+        F.count_if(F.col("q") == 0).alias("zero"),
+        F.max(F.when(F.col("q") != 0, F.col("period"))).alias("last_producing"),
+        F.array_sort(F.collect_list(F.when(F.col("q") != 0, F.col("period")))).alias("producing"),
+    ).crossJoin(F.broadcast(calendar))
+    places = F.transform("producing", lambda p: F.array_position("months", p))
+    edges = F.concat(F.array(F.lit(0).cast("long")), places, F.array(F.size("months").cast("long") + 1))
+    gaps = F.zip_with(F.slice(edges, F.lit(2), F.size(edges) - 1), F.slice(edges, F.lit(1), F.size(edges) - 1), lambda b, a: b - a - 1)
+    missing = F.size("months") - F.col("present")
+    return entity.filter(F.col("zero") + missing >= least).select(
+        "entity_code", F.col("named.name").alias("entity_name"), F.col("zero").cast("int").alias("zero_months"),
+        missing.cast("int").alias("missing_months"), F.array_max(gaps).cast("int").alias("longest_silence"), "last_producing",
+    )
+
+
+def value_changes(es: ExtractSet) -> DataFrame:
+    """Every entity and category value that differs between successive versions of a file.
+
+    Only files saved more than once are read.  A value that a version lacks, or that it
+    cannot read, is 0; repeated lines add up.
+    """
+    versions = es.described.filter(F.col("loadable") & F.col("measure").isin(*MEASURES))
+    count = F.max("version_no").over(Window.partitionBy("folder", "file_name")).cast("int")
+    versions = materialize(versions.withColumn("last_version", count).filter(F.col("last_version") > 1))
+    keep = ["folder", "file_name", "version_no", "last_version", "entity_code", "entity_name"]
+    cells = explode_cells(es, es.lines_of(versions).filter(~F.col("is_footer")), keep, (ROLE_CATEGORY,))
+    key = ["folder", "file_name", "last_version", "entity_code", "entity_name", F.col("header").alias("category")]
+    sums = cells.groupBy(*key, "version_no").agg(F.sum(parse_br_zero("raw")).cast(SUM_TYPE).alias("value"))
+    # One value per version of the file, so the map stays short.
+    values = sums.groupBy("folder", "file_name", "last_version", "entity_code", "entity_name", "category").agg(
+        F.map_from_entries(F.collect_list(F.struct("version_no", "value"))).alias("values")
+    )
+
+    def value(version):
+        return F.coalesce(F.try_element_at("values", version), F.lit(0).cast(SUM_TYPE))
+
+    steps = F.transform(
+        F.sequence(F.lit(2), F.col("last_version")),
+        lambda v: F.struct(v.alias("version"), value(v - 1).alias("old_value"), value(v).alias("new_value")),
+    )
+    changes = values.select("folder", "file_name", "entity_code", "entity_name", "category", F.inline(F.filter(steps, lambda s: s["old_value"] != s["new_value"])))
+    saved = versions.select("folder", "file_name", F.col("version_no").alias("version"), "saved_at")
+    return changes.join(saved, ["folder", "file_name", "version"]).select(
+        "folder", "file_name", "version", "saved_at", "entity_code", "entity_name", "category", "old_value", "new_value"
+    )
+
+
 def revision_history(es: ExtractSet) -> DataFrame:
     """For files saved more than once: each loadable version's summed totals and change from the one before."""
     vt = version_totals(es)

@@ -8,6 +8,7 @@ DataFrame; all aggregates are hash aggregates with a partial (map-side) phase.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from ..functions.labels import MEASURES
 from ..functions.numbers import SUM_TYPE, mean_half_up
 
 
-
 def filter_periods(df: DataFrame, years: Iterable[int] | None = None, months=(1, 12), exclude_years=()) -> DataFrame:
     """Keep chosen years (None or empty = all), an inclusive month range, minus excluded years."""
     cond = F.col("month").between(months[0], months[1])
@@ -145,22 +145,29 @@ def period_category_summary(facts: DataFrame) -> DataFrame:
     ).orderBy("year", "month", "category")
 
 
-FACT_PROFILE_COLUMNS = [
-    "period", "year", "month", "entity_code", "entity_name", "category", "measure",
-    "quantity", "amount", "source", "source_file",
+# Columns that are counted together: those of a group take few combinations of values.
+PROFILE_GROUPS = [
+    ["period", "year", "month", "measure", "source", "source_file", "category"],
+    ["entity_code", "entity_name"],
+    ["quantity"],
+    ["amount"],
 ]
 
 
-def profile_dataset(facts: DataFrame, columns=FACT_PROFILE_COLUMNS) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of each fact column, from one aggregation."""
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for c in columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n__{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d__{c}"))
-    wide = facts.agg(*aggs)
-    stack = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n__{c}").alias("nulls"), F.col(f"d__{c}").alias("distinct_values")) for c in columns])
-    )
-    return wide.select("row_count", stack.alias("s")).select(
-        "s.column_name", "row_count", "s.nulls", "s.distinct_values"
+def profile_dataset(facts: DataFrame, groups=PROFILE_GROUPS) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values of each column of a stored fact table.
+
+    Facts are first counted by the values of each group of columns, which reads only those
+    columns and keeps few rows; only these counts are then split into (column, value) pairs.
+    """
+    pairs = []
+    for columns in groups:
+        counts = facts.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+        pair = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+        pairs.append(counts.select(F.inline(F.array(*pair)), "n"))
+    values = reduce(DataFrame.union, pairs).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
     )

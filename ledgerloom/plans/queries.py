@@ -247,16 +247,20 @@ def crosstab_margins(spark: SparkSession, base_dir: str) -> DataFrame:
     return crosstab.crosstab_margins(_shared_panel(spark, base_dir)).drop("entity_margin", "category_margin")
 
 
-def write_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Render the cross-tab as extract files (one text folder per month and measure) and return the lines."""
-    lines = crosstab.extract_text_lines(crosstab.crosstab_margins(_shared_panel(spark, base_dir)))
-    out = new_work_dir(spark, "write_extracts")
-    from ..plans.exports import write_extract_files
+def write_extracts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Render the cross-tab as extract files, one named text file per month and measure, and return the lines."""
+    from ..plans.exports import write_named_files
+
+    lines = materialize(crosstab.extract_text_lines(crosstab.crosstab_margins(_shared_panel(spark, base_dir))))
+    write_named_files(lines, folder or new_work_dir(spark, "write_extracts"))
+    return lines.select("file_name", "line_no", "line")
+
 
-    lines.write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/lines")
-    saved = spark.read.parquet(f"{out}/lines")
-    write_extract_files(saved, f"{out}/files")
-    return saved.select("file_name", "line_no", "line")
+def deliver_extracts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Deliver the whole history as named extract files, then load the folder and report what each file holds."""
+    from ..plans.delivery import deliver
+
+    return deliver(_shared_panel(spark, base_dir), folder or new_work_dir(spark, "delivery"))
 
 
 # ---------------------------------------------------------------- legacy views
@@ -287,6 +291,14 @@ def reconcile_legacy_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return legacy.reconcile_legacy_totals(_loaded_rows(spark, base_dir), ingest.build_facts(extracts(spark, base_dir)))
 
 
+def backfill_from_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed files, add the files that only the old table holds, and return the added facts."""
+    es = extracts(spark, base_dir)
+    out = new_work_dir(spark, "backfill")
+    load.load_facts(es, out)
+    return load.backfill_from_old(es, _loaded_rows(spark, base_dir), load.fact_table(spark, out))
+
+
 # ---------------------------------------------------------------- analytics
 
 
@@ -323,7 +335,8 @@ def period_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summary.profile_dataset(_facts(spark, base_dir))
+    """Rows, NULLs and distinct values of each fact column, counted on the stored fact table."""
+    return summary.profile_dataset(load.load_facts(extracts(spark, base_dir), new_work_dir(spark, "profile")))
 
 
 def category_totals(spark: SparkSession, base_dir: str, year=None) -> DataFrame:
@@ -419,6 +432,26 @@ def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.revision_history(extracts(spark, base_dir))
 
 
+def revision_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value that changed when a file was saved again, from a stream of the landed lines."""
+    from ..streaming.incremental import RevisionFeed
+
+    src = configure(spark).read.parquet(lines_path(base_dir))
+    job = RevisionFeed(new_work_dir(spark, "revisions"))
+    job.run(spark, lines_path(base_dir), src.schema)
+    return job.result(spark)
+
+
+def underreporting_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entities without production in several months, to look into under-reporting or missing services."""
+    return quality.underreporting_watch(_totals(spark, base_dir))
+
+
+def billing_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values whose amount per unit lies far outside what other entities are paid for the category."""
+    return distribution.billing_outliers(_shared_panel(spark, base_dir))
+
+
 def format_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     s = summary.monthly_summary(_totals(spark, base_dir))
     return s.select(

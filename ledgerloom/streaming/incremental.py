@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..operators.quality import value_changes
+from ..plans.file_table import FileTable
 from ..plans.load import fact_table, load_facts
 from ..session import broadcast_if, measured_small
 from ..sources.extract_lines import FILE_KEYS, ExtractSet
@@ -57,8 +59,11 @@ class IncrementalLoad:
         batch.hint("rebalance", F.col("folder")).write.mode("append").partitionBy("folder").parquet(self.staging)
         touched, fits = measured_small(batch.select(*FILE_KEYS).distinct())
         staged = spark.read.schema(batch.schema).parquet(self.staging)
-        lines = staged.join(broadcast_if(touched, fits), FILE_KEYS, "left_semi")
-        load_facts(ExtractSet(lines), self.facts, self.loaded_at)
+        self.rebuild(ExtractSet(staged.join(broadcast_if(touched, fits), FILE_KEYS, "left_semi")))
+
+    def rebuild(self, es: ExtractSet) -> None:
+        """Replace what the table holds of the touched files, given all their staged lines."""
+        load_facts(es, self.facts, self.loaded_at)
 
     def run(self, spark: SparkSession, source_path: str, schema: StructType, max_files_per_trigger: int | None = None):
         """Process everything available now, then stop; call again to resume."""
@@ -77,6 +82,31 @@ class IncrementalLoad:
         return fact_table(spark, self.facts).read()
 
 
+CHANGES = (
+    "folder string, file_name string, version int, saved_at timestamp, entity_code string, entity_name string, "
+    "category string, old_value decimal(28,2), new_value decimal(28,2), source_file string"
+)
+
+
+class RevisionFeed(IncrementalLoad):
+    """Streaming feed of the values that changed when a file was saved again.
+
+    Each file's staged lines are the state from which its changes are worked out, so a
+    version may arrive in parts or late, and a restart repeats no change: the changes of a
+    touched file replace those it had, in one step.
+    """
+
+    def table(self, spark: SparkSession) -> FileTable:
+        return FileTable(spark, f"{self.root}/changes", StructType.fromDDL(CHANGES))
+
+    def rebuild(self, es: ExtractSet) -> None:
+        changes = value_changes(es).withColumn("source_file", F.concat_ws("/", *FILE_KEYS))
+        self.table(es.raw.sparkSession).replace(changes, es.versions, next_id=1)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.table(spark).read().drop("source_file")
+
+
 class IncrementalPages:
     """Streaming page extraction: each saved page is turned into extract text once.
 
