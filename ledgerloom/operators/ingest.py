@@ -36,14 +36,15 @@ def _loaded_at(loaded_at) -> Column:
     return F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
 
 
-def read_cells(es: ExtractSet) -> DataFrame:
+def read_cells(es: ExtractSet, versions: DataFrame | None = None) -> DataFrame:
     """Every data line's cells bound by position to its own file's header.
 
-    Uses each file's latest version, whatever its name; a version with fewer
-    than two non-blank lines gives nothing.
+    Uses each file's latest version, whatever its name, or the given ones of the described
+    versions; a version with fewer than two non-blank lines gives nothing.
     """
-    latest = es.described.filter(F.col("is_latest") & F.col("enough_lines"))
-    lines = es.with_headers(es.lines_of(latest))
+    if versions is None:
+        versions = es.described.filter(F.col("is_latest") & F.col("enough_lines"))
+    lines = es.with_headers(es.lines_of(versions))
     return lines.select(
         "folder", "file_name", "line_no",
         F.posexplode("header_cells").alias("pos", "header"),

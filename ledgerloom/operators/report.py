@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbers import SUM_TYPE
+from ..functions.text import is_blank
 from ..session import materialize
 from ..sources.extract_lines import ExtractSet
 from . import distribution, growth, ingest, ranking, summary
@@ -34,6 +36,44 @@ def findings(totals: DataFrame, categories: DataFrame, base: int = 2024, comp: i
     )
 
 
+def spending_report(totals: DataFrame, categories: DataFrame, measure: str = "amount", base: int = 2024, comp: int = 2025) -> DataFrame:
+    """Leading categories and entities, like-for-like growth and seasonality by one measure, amount or quantity.
+
+    One row per item of a section: section, item, period (seasonality only), rank, value and
+    pct.  Which categories are compared is always judged by quantity, so that both measures
+    speak of the same ones.
+    """
+    value = F.coalesce(F.sum(measure), F.lit(0)).cast(SUM_TYPE).alias("value")
+
+    def section(name, rows, item, pct, order=F.col("value").desc()):
+        rank = F.row_number().over(Window.orderBy(order, F.col(item).asc())).cast("int")
+        return rows.withColumn("pct", pct).select(
+            F.lit(name).alias("section"), F.col(item).alias("item"), F.lit(None).cast("date").alias("period"), rank.alias("rank"), "value", "pct"
+        )
+
+    by_category = categories.groupBy("category").agg(value).orderBy(F.col("value").desc(), "category")
+    top = materialize(by_category.limit(10))
+    of_top = F.try_divide(100.0 * F.col("value"), F.sum("value").over(Window.partitionBy()).cast("double"))
+    grand = totals.agg(F.sum(measure).cast("double").alias("grand"))
+    entities = totals.filter(~is_blank("entity_name")).groupBy("entity_name").agg(value)
+    entities = entities.orderBy(F.col("value").desc(), "entity_name").limit(15).crossJoin(F.broadcast(grand))
+    of_all = F.try_divide(100.0 * F.col("value"), F.col("grand"))
+    year = [F.coalesce(F.sum(F.when(F.col("year") == y, F.col(measure))), F.lit(0)).cast(SUM_TYPE) for y in (base, comp)]
+    compared = categories.join(growth.complete_categories(categories, base, comp), "category", "left_semi")
+    compared = compared.groupBy("category").agg(year[0].alias("base"), year[1].alias("value")).filter("base > 0")
+    change = 100.0 * (F.col("value") - F.col("base")).cast("double") / F.col("base").cast("double")
+    # Ten categories by the months on file: both sides are small and bounded.
+    grid = F.broadcast(top.select("category")).crossJoin(categories.select("period").distinct())
+    months = grid.join(categories.groupBy("category", "period").agg(value), ["category", "period"], "left").fillna(0, ["value"])
+    mean = F.avg(F.col("value").cast("double")).over(Window.partitionBy("category"))
+    seasons = months.select(
+        F.lit("seasonality").alias("section"), F.col("category").alias("item"), "period", F.lit(None).cast("int").alias("rank"),
+        F.col("value").cast(SUM_TYPE).alias("value"), F.when(mean != 0, 100.0 * F.col("value").cast("double") / mean).alias("pct"),
+    )
+    parts = [section("category", top, "category", of_top), section("entity", entities, "entity_name", of_all), section("growth", compared, "category", change, F.col("pct").asc()), seasons]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _as_figures(name: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("figures"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import MEASURES, QUANTITY, period_label
 from ..functions.numbers import format_grouped
-from ..operators import crosstab, distribution, growth, ingest, legacy, quality, ranking, summary
+from ..operators import crosstab, distribution, forecast, growth, ingest, legacy, quality, ranking, summary
 from ..session import configure, materialize, new_work_dir
 from ..sources import pages as pg
 from ..sources.extract_lines import ExtractSet
@@ -136,9 +136,8 @@ def scan_extracts(spark: SparkSession, base_dir: str, measure: str = QUANTITY) -
     """One wide all-text table of a measure's files, columns aligned by header name."""
     es = extracts(spark, base_dir)
     chosen = es.chosen.filter(F.col("measure") == measure)
-    headers = [r["h"] for r in chosen.select(F.explode(F.filter("header_cells", lambda h: h != "")).alias("h")).distinct().orderBy("h").collect()]
-    cells = ingest.read_cells(es).join(chosen.select("folder", "file_name"), ["folder", "file_name"], "left_semi")
-    cells = cells.filter(F.col("header") != "")
+    headers = [r["h"] for r in es.with_headers(chosen).select(F.explode(F.filter("header_cells", lambda h: h != "")).alias("h")).distinct().orderBy("h").collect()]
+    cells = ingest.read_cells(es, chosen).filter(F.col("header") != "")
     return (
         cells.withColumn("source_file", F.concat_ws("/", "folder", "file_name"))
         .groupBy("source_file", "line_no")
@@ -452,6 +451,19 @@ def billing_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return distribution.billing_outliers(_shared_panel(spark, base_dir))
 
 
+def capacity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next year's monthly quantity of every entity and category, with a check on months already known."""
+    return forecast.capacity_forecast(_shared_panel(spark, base_dir))
+
+
+def spending_report(spark: SparkSession, base_dir: str, measure: str = "amount", base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
+    """Rankings, growth and seasonality by the chosen measure, to show where the money goes."""
+    from ..operators.report import spending_report as report
+
+    es = extracts(spark, base_dir)
+    return report(materialize(ingest.build_totals(es)), materialize(ingest.category_months(ingest.build_facts(es))), measure, base, comp)
+
+
 def format_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     s = summary.monthly_summary(_totals(spark, base_dir))
     return s.select(
