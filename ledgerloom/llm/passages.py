@@ -4,8 +4,8 @@ A passage is any run of ``window`` words.  Each is stood for by one short phrase
 inside it, chosen by content (the least hash), so equal passages are stood for by
 equal phrases.  Phrases that recur anywhere are compiled into Aho-Corasick automata,
 each of bounded size, and all documents are streamed through them to find every
-occurrence.  Passages around these are then counted by 128-bit hashes of their words,
-and only those that truly recur are cut.
+occurrence.  Neighbouring passages with the same phrase are then counted together, by
+hashes of all their words, and only those that truly recur are cut.
 
 In the automata a word is one of 256 symbols.  A node lists its successors one after
 the other, so few symbols keep every step short.  Phrases that share all their symbols
@@ -21,35 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.session import materialize
+from ledgerloom.llm.runs import FACTORS, KEY, RUN, Tables, run_batch, run_rows, settle, span_hashes, with_keys
+from ledgerloom.session import materialize, new_work_dir
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 8
 PHRASES_PER_AUTOMATON = 600_000
-FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 WORD_FACTOR = 0xA0761D6478BD642F
-USUAL_LENGTH = 1 << 16  # bytes or words
-
-
-@lru_cache(maxsize=8)
-def usual_powers(factor: int) -> np.ndarray:
-    return np.cumprod(np.r_[np.uint64(1), np.full(USUAL_LENGTH - 1, factor, np.uint64)])
-
-
-def powers(factor: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of a factor, modulo 2**64; those for texts of usual length are kept."""
-    if n <= USUAL_LENGTH:
-        return usual_powers(factor)[:n]
-    return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, factor, np.uint64)])
-
-
-def span_hashes(values: np.ndarray, starts: np.ndarray | slice, stops: np.ndarray | slice, factor: int) -> np.ndarray:
-    """A hash of ``values[start:stop]`` for each pair, which depends on the values and their order only."""
-    n = len(values)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * powers(factor, n), out=sums[1:])
-    mixed = (sums[stops] - sums[starts]) * powers(pow(factor, -1, 2**64), n + 1)[starts]
-    return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(factor)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -109,28 +87,52 @@ def recurring_phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
     return docs.select("text").mapInArrow(choose, "phrase string, n bigint").groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
 
 
-def candidate_windows(docs: DataFrame, phrases: str, window: int, phrase: int) -> DataFrame:
-    """Every window whose phrase one automaton finds: doc, start and two hashes of its words."""
-    sent = docs.sparkSession.sparkContext.broadcast(phrases)
+def candidate_runs(keyed: DataFrame, phrases: str, window: int, phrase: int) -> DataFrame:
+    """Every run of windows whose phrase one automaton finds."""
+    sent = keyed.sparkSession.sparkContext.broadcast(phrases)
 
     def locate(batches):
         finder = automaton(sent.value, phrase)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = []
-                for doc, text in zip(*(c.slice(at, 256).to_pylist() for c in batch.columns), strict=True):
+                for doc, check, text in zip(*(c.slice(at, 256).to_pylist() for c in batch.columns), strict=True):
                     hashes = word_hashes(text)
                     if len(hashes) < window:
                         continue
                     hit = np.zeros(len(hashes), bool)
                     hit[[end - phrase + 1 for end, _ in finder.iter(symbols(hashes))]] = True
-                    starts = np.flatnonzero(hit[phrase_starts(hashes, window, phrase)])
-                    if len(starts):
-                        rows.append((np.full(len(starts), doc), starts, *(run_hashes(hashes, window, f)[starts].view(np.int64) for f in FACTORS)))
+                    anchors = phrase_starts(hashes, window, phrase)
+                    starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+                    stops = np.r_[starts[1:], len(anchors)]
+                    found = hit[anchors[starts]]
+                    if found.any():
+                        starts, stops = starts[found], stops[found]
+                        heads = span_hashes(hashes, anchors[starts], anchors[starts] + phrase, FACTORS[0])
+                        rows.append((doc, check, None, run_rows(hashes, 0, starts, stops, anchors[starts], heads, window)))
+                if rows:
+                    yield run_batch(rows)
+
+    return keyed.select(*KEY, "text").mapInArrow(locate, RUN)
+
+
+def single_windows(keyed: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """The given runs, split into their windows."""
+
+    def split(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                rows = []
+                for doc, check, text, wanted in zip(*(c.slice(at, 256).to_pylist() for c in batch.columns), strict=True):
+                    hashes = word_hashes(text)
+                    starts = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in wanted])
+                    none = np.zeros(len(starts), np.int64)
+                    rows.append((doc, check, None, run_rows(hashes, 0, starts, starts + 1, starts, none.view(np.uint64), window)))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*rows, strict=True)], ["doc", "start", "a", "b"])
+                    yield run_batch(rows)
 
-    return docs.select("doc", "text").mapInArrow(locate, "doc bigint, start bigint, a bigint, b bigint")
+    wanted = runs.groupBy(*KEY).agg(F.collect_list(F.struct("start", "n")).alias("wanted"))
+    return keyed.select(*KEY, "text").dropDuplicates(KEY).join(wanted, KEY).select(*KEY, "text", "wanted").mapInArrow(split, RUN)
 
 
 def cut_recurring_passages(docs: DataFrame, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS) -> DataFrame:
@@ -141,35 +143,37 @@ def cut_recurring_passages(docs: DataFrame, window: int = WINDOW_WORDS, phrase:
     judged on the texts as given, within a document too.  A null text has no words.
     Rows that repeat doc_id and text each count as a document.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    keyed = rows.withColumn("doc", F.xxhash64("doc_id", "text"))
-    phrases = materialize(recurring_phrases(rows, window, phrase))
+    spark = docs.sparkSession
+    keyed = with_keys(docs)
+    phrases = materialize(recurring_phrases(keyed, window, phrase))
     parts = max(1, -(-phrases.count() // PHRASES_PER_AUTOMATON))
-    windows = None
+    runs = None
     for part in range(parts):
         some = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part).toArrow().column(0)
-        found = candidate_windows(keyed, "".join(some.to_pylist()), window, phrase)
-        windows = found if windows is None else windows.union(found)
-    recurring = windows.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
-    starts = windows.join(recurring, ["a", "b"]).groupBy("doc").agg(F.collect_set("start").alias("starts"))
+        found = candidate_runs(keyed, "".join(some.to_pylist()), window, phrase)
+        runs = found if runs is None else runs.union(found)
+    tables = Tables(spark, new_work_dir(spark, "passages"))
+    whole, mixed = settle(tables, tables.write(runs, "runs"))
+    singles, _ = settle(tables, tables.write(single_windows(keyed, mixed, window), "windows"))
+    spans = whole.union(singles).groupBy(*KEY).agg(F.collect_set(F.struct("start", (F.col("start") + F.col("n") + window - 1).alias("stop"))).alias("spans"))
 
     def cut(batches):
         for batch in batches:
             out = []
-            for doc_id, text, starts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = (text or "").encode().split()
                 edge = np.zeros(len(words) + 1, np.int64)
-                np.add.at(edge, np.array(starts or [], np.int64), 1)
-                np.add.at(edge, np.array(starts or [], np.int64) + window, -1)
+                np.add.at(edge, np.array([s["start"] for s in spans or []], np.int64), 1)
+                np.add.at(edge, np.array([s["stop"] for s in spans or []], np.int64), -1)
                 gone = np.cumsum(edge)[:-1] > 0
                 turns = np.flatnonzero(np.diff(np.r_[False, gone, False]))
                 kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]).decode()
-                spans = [{"start": int(a), "stop": int(b)} for a, b in turns.reshape(-1, 2)]
-                out.append({"doc_id": doc_id, "n_words": len(words), "n_removed": int(gone.sum()), "kept": kept, "spans": spans})
+                runs = [{"start": int(a), "stop": int(b)} for a, b in turns.reshape(-1, 2)]
+                out.append({"doc_id": doc_id, "n_words": len(words), "n_removed": int(gone.sum()), "kept": kept, "spans": runs})
             yield pa.RecordBatch.from_pylist(out, kept_schema)
 
     kept_schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
-    joined = keyed.join(starts, "doc", "left").select("doc_id", "text", "starts")
+    joined = keyed.join(spans, KEY, "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string, spans array<struct<start:bigint,stop:bigint>>")
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.passages import FACTORS, span_hashes
+from ledgerloom.llm.runs import FACTORS, KEY, RUN, Tables, having, run_batch, run_rows, settle, span_hashes, with_keys
 from ledgerloom.session import new_work_dir
 
 WINDOW_BYTES = 400
@@ -34,9 +34,6 @@ HEAD_BYTES = 100
 RUN_WINDOWS = 16
 BATCHES = 4
 PLACE_BITS = 20  # a text is indexed in stretches of at most 2**20 windows
-FREQUENT = 1000  # a key with over 1/1000 of all rows is frequent; there are fewer than 1000 of them
-KEY = ["doc", "check"]
-RUN = "doc bigint, check bigint, home bigint, start bigint, n bigint, anchor bigint, head bigint, a bigint, b bigint"
 
 
 def as_values(text: str | bytes | None) -> np.ndarray:
@@ -68,25 +65,6 @@ def anchored_runs(values: np.ndarray, window: int, head: int) -> Iterator[np.nda
         yield run_rows(part, at, starts, stops, anchors[starts], ranks[anchors[starts]], window)
 
 
-def run_rows(values: np.ndarray, at: int, starts, stops, anchors, heads, window: int) -> np.ndarray:
-    """Columns start to b of a run table; all bytes include where the run lies around its anchor."""
-    place = (anchors - starts).astype(np.uint64) * np.uint64(FACTORS[1])
-    both = [(span_hashes(values, starts, stops + window - 1, f) ^ place).view(np.int64) for f in FACTORS]
-    return np.stack([starts + at, stops - starts, anchors + at, heads.view(np.int64), *both])
-
-
-def run_batch(rows: list[tuple[int, int, int | None, np.ndarray]]) -> pa.RecordBatch:
-    """One record batch of runs from (doc, check, home, columns); without a home, a run is its own."""
-    columns = np.concatenate([np.stack([np.full(r.shape[1], doc), np.full(r.shape[1], check), r[0] if home is None else np.full(r.shape[1], home), *r]) for doc, check, home, r in rows], axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in RUN.split(", ")])
-
-
-def with_keys(docs: DataFrame) -> DataFrame:
-    """doc_id and text with a key of two numbers; rows with equal keys have equal texts."""
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.select(F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("text").alias("check"), "doc_id", "text")
-
-
 def find_runs(keyed: DataFrame, window: int, head: int) -> DataFrame:
     """The runs of every text that is at least one window long."""
 
@@ -102,26 +80,12 @@ def find_runs(keyed: DataFrame, window: int, head: int) -> DataFrame:
     return keyed.where(F.octet_length("text") >= window).select(*KEY, "text").mapInArrow(find, RUN)
 
 
-class SuffixLevels:
-    """Sorted arrays of suffix heads, at most one for each power of two batches, and the tables made from them."""
+class SuffixLevels(Tables):
+    """Sorted arrays of suffix heads, at most one for each power of two batches."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.levels: dict[int, DataFrame] = {}
-        self.written: dict[DataFrame, str] = {}
-
-    def write(self, rows: DataFrame, kind: str) -> DataFrame:
-        path = f"{self.folder}/{kind}-{len(self.written)}"
-        rows.write.parquet(path)
-        table = self.spark.read.schema(rows.schema).parquet(path)
-        self.written[table] = path
-        return table
-
-    def drop(self, *tables: DataFrame) -> None:
-        """Delete tables that this object has written and nobody reads any more."""
-        for table in tables:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.written[table])
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def add(self, runs: DataFrame) -> DataFrame:
         """Index one batch; returns the heads it shares with an earlier batch or repeats itself."""
@@ -140,27 +104,6 @@ class SuffixLevels:
         return shared
 
 
-def having(rows: DataFrame, counted: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys are in ``counted``, which says in ``n`` how many rows have them.
-
-    Keys of over a thousandth of all counted rows, fewer than a thousand, are broadcast, so
-    no task gets all rows of a frequent passage; the others are joined in a shuffle.
-    """
-    limit = (counted.agg(F.sum("n")).first()[0] or 0) / FREQUENT
-    frequent = F.broadcast(counted.where(F.col("n") > limit).select(*keys))
-    others = counted.where(F.col("n") <= limit).select(*keys)
-    return rows.join(frequent, keys, "left_semi").union(rows.join(frequent, keys, "left_anti").join(others, keys, "left_semi"))
-
-
-def settle(levels: SuffixLevels, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Runs that repeat as a whole, and one run of each kind whose head has runs of several kinds."""
-    alike = ["head", "a", "b"]
-    kinds = levels.write(runs.groupBy(*alike).agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "home", "start", "n", "anchor")).alias("run")), "kinds")
-    whole = having(runs, kinds.where("n > 1"), alike)
-    mixed = kinds.groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
-    return whole, having(kinds, mixed, ["head"]).select("run.*")
-
-
 def split_runs(texts: DataFrame, window: int, size: int) -> DataFrame:
     """Split runs, each given with the text that its windows cover, into runs of ``size`` windows.
 
