@@ -11,8 +11,9 @@ costs next to nothing and no task grows with the corpus.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
+import re
 import zlib
 from array import array
 
@@ -25,18 +26,44 @@ from ledgerloom.session import materialize
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_GROUP = 50_000
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # How the vocabulary divides a text before merging bytes.
 WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer runs of white space exhaust the stack of the faster encoder.
+LONGEST_BLANK = 100_000
 
 
-def load_encoding(path: str):
-    """The vocabulary in ``path``, a file of base64 tokens and their ranks; special tokens in a text are ordinary text."""
-    import tiktoken
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
+
+class Encoder:
+    """Texts to ids by a tokenizer file.
+
+    Ordinary texts go through a faster encoder with the same vocabulary; those that spell a
+    special token, or hold a very long blank, go through the tokenizer itself.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        self.special = [token["content"] for token in described["added_tokens"]]
+        letters = byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in described["model"]["vocab"].items() if token not in self.special}
+        self.tokenizer = Tokenizer.from_file(path)
+        self.ordinary = tiktoken.Encoding("corpus", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> list[int]:
+        long_blank = len(text) > LONGEST_BLANK and any(len(b) > LONGEST_BLANK for b in re.findall(r"\s+", text))
+        if long_blank or any(token in text for token in self.special):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.ordinary.encode_ordinary(text)
 
 
 def piece_bounds(n: int, length: int) -> list[tuple[int, int]]:
@@ -57,13 +84,13 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = SE
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
 
     def cut(batches):
-        encoding = load_encoding(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        encoder = Encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = array("I", [*encoding.encode_ordinary(text), END_OF_DOCUMENT]).tobytes()
+                    ids = array("I", [*encoder.ids(text), END_OF_DOCUMENT]).tobytes()
                     for k, (start, n) in enumerate(piece_bounds(len(ids) // 4, length)):
                         piece = ids[4 * start : 4 * (start + n)]
                         rows.append((doc_id, k, start, n, zlib.crc32(piece), piece)[: 5 + with_ids])

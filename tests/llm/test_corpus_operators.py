@@ -51,11 +51,20 @@ def test_packing_keeps_every_token_in_gapless_sequences(docs, texts):
         assert rows.length.sum() <= 2048
 
 
-def test_packed_sequences_give_the_ids_back(docs, texts):
-    ids = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.packed_sequences(docs, packing.pack_documents(docs)).collect()}
-    row = packing.pack_documents(docs).where("doc_id = 5").first()
-    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    assert ids[row.sequence_id][row.offset : row.offset + row.length].tolist() == encoding.encode_ordinary(texts[5]) + [0]
+def test_packed_sequences_give_the_ids_back(spark):
+    from tokenizers import Tokenizer
+
+    # Made-up texts that are hard to divide: blanks without end, spelled special tokens, control characters.
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x <|endoftext|> y", "\x00\x1c\x85 \u2003é 👩\u200d👧 it's\r\n\t 12½", "word " * 3000, "", None]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    packed = packing.pack_documents(docs)
+    ids = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.packed_sequences(docs, packed).collect()}
+    found = {i: [] for i in range(len(texts))}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        found[r.doc_id] += ids[r.sequence_id][r.offset : r.offset + r.length].tolist()
+    for i, text in enumerate(texts):
+        assert found[i] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_best_fit_takes_the_tightest_bin():
@@ -225,3 +234,28 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+
+
+def test_near_duplicate_stage_keeps_every_other_text(spark):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    t, u, v = (prose(rng, 60) for _ in range(3))
+    rows = [(5, t, "a"), (5, u, "a"), (1, t, "b"), (7, v, "c"), (7, v, "c"), (None, u, "d"), (None, None, None), (8, "", None)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string, _key string"), "").collect()
+    assert sorted(r.text or "" for r in kept) == sorted([t, u, v, ""])
+
+
+def test_pipeline_runs_from_tables_to_sequences(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(13)
+    good, bad = ([prose(rng, 80) for _ in range(60)], [prose(rng, 80).upper() + "!!!" for _ in range(60)])
+    rows = [(i, text) for i, text in enumerate(good + bad)] + [(500, good[3])]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i < 60)) for i in range(120)], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    item = " ".join(good[7].split()[10:40])
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    packed = {r.doc_id: r.length for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    # The copy's only line is cut, which leaves an empty document.
+    assert packed.pop(500) == 1 and set(packed) == set(range(60)) - {7}
