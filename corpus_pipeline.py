@@ -33,12 +33,16 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates, the same one in every run.
 
-    Documents without a doc_id stay: nothing can stand for them.
+    Rows are told apart by doc_id and text together, so documents that share a doc_id, or
+    have none, are judged each for itself; of equal rows one stays.
     """
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
+    rows = docs.select(key.alias("row_key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
