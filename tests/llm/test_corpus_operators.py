@@ -147,6 +147,34 @@ def test_paraphrase_without_its_rarest_words_is_found_among_frequent_ones(spark)
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(900, 1)]
 
 
+def test_short_items_are_found_word_for_word_beside_their_answer(spark):
+    texts = ["He asked: Capital of France? It is Paris.", "capital of sunny France, Paris", "the capital of France " + "or not " * 40 + "Paris", "my capital of France", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = [(1, "Capital of France?", "Paris"), (2, "of France", None), (3, "Paris", None), (4, "Paris", "It is")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string, answer string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1), (0, 2), (0, 4), (2, 2), (3, 2)}
+
+
+def test_items_are_found_wherever_they_stand_in_long_texts(spark):
+    """Compared with a plain search for each item's words, in texts longer than a piece."""
+    rng = random.Random(8)
+    items = [" ".join(f"q{rng.randrange(300)}" for _ in range(n)) for n in (5, 9, 30, 70, 150)]
+    texts = []
+    for i in range(60):
+        long = decontamination.WORDS_AT_ONCE if i % 10 == 7 else 0
+        words = [f"w{rng.randrange(200)}" for _ in range(long + rng.randrange(400))]
+        at = long - 20 if long else rng.randrange(len(words) + 1)
+        texts.append(" ".join([*words[:at], *([items[i % 5]] if i % 3 else []), *words[at:]]))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, words string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if f" {item} " in f" {t} "}
+    kept = decontamination.without_leaks(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(60)) - {d for d, _ in found}
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((600, 16))
