@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if, measured_small
+from ..session import broadcast_if, materialize, measured_small
+
+RANKS_AT_ONCE = 10_000  # ranks summed up in one piece
 
 PERCENTS = (25, 50, 75, 90, 99)
 
@@ -183,3 +185,42 @@ def billing_outliers(panel: DataFrame) -> DataFrame:
     return judged.filter((F.col("unit_amount") < F.col("low")) | (F.col("unit_amount") > F.col("high"))).select(
         "period", "entity_code", "entity_name", "category", "quantity", "amount", "unit_amount", "low", "high"
     )
+
+
+def service_concentration(panel: DataFrame) -> DataFrame:
+    """How unevenly production is spread over entities, per year and category and (category NULL) per year.
+
+    Entities are codes; each with any row in the year counts, also those that produced
+    nothing.  ``half_entities`` is how few of them make up half of the quantity.
+    Entities are ranked and summed up in pieces, so a year's ranking never lies in one task.
+    """
+    from .crosstab import number_within
+
+    coded = panel.filter(F.col("entity_code").isNotNull())
+    cells = materialize(coded.groupBy("year", "category", "entity_code").agg(F.sum("quantity").alias("q")))
+    whole = cells.groupBy("year", "entity_code").agg(F.sum("q").alias("q"))
+    years = whole.groupBy("year").agg(F.count(F.lit(1)).alias("entities"))
+    values = cells.select(F.struct("year", "category", F.lit(False).alias("whole")).alias("g"), "q").union(
+        whole.select(F.struct("year", F.lit(None).cast("string").alias("category"), F.lit(True).alias("whole")), "q")
+    )
+    ranked = number_within(values.filter("q > 0"), "g", [F.col("q").desc()])
+    ranked = materialize(ranked.select("g", "q", "position", F.floor((F.col("position") - 1) / RANKS_AT_ONCE).alias("piece")))
+
+    pieces = ranked.groupBy("g", "piece").agg(
+        F.sum("q").alias("sum"), F.count(F.lit(1)).alias("n"), F.max("q").alias("top"), F.sum(F.col("q").cast("decimal(38,0)") * F.col("position")).alias("weighted")
+    )
+    before = F.sum("sum").over(Window.partitionBy("g").orderBy("piece")) - F.col("sum")
+    pieces = materialize(pieces.withColumns({"before": before, "total": F.sum("sum").over(Window.partitionBy("g"))}))
+    # Half is reached within one piece of each group; only that one is summed up rank by rank.
+    middle = pieces.filter("2 * before < total AND 2 * (before + sum) >= total").select("g", "piece", "before", "total")
+    reached = F.col("before") + F.sum("q").over(Window.partitionBy("g", "piece").orderBy("position"))
+    half = ranked.join(middle, ["g", "piece"]).withColumn("reached", reached).filter("2 * reached >= total").groupBy("g").agg(F.min("position").alias("half_entities"))
+
+    groups = pieces.groupBy("g").agg(F.sum("n").alias("producing"), F.sum("sum").alias("quantity"), F.max("top").alias("top"), F.sum("weighted").alias("weighted"))
+    joined = groups.join(half, "g").select("g.year", "g.category", "producing", "quantity", "top", "weighted", "half_entities").join(F.broadcast(years), "year")
+    # With ranks from the largest down, the differences between all pairs add up to this.
+    spread = (F.col("entities") + 1) * F.col("quantity").cast("decimal(38,0)") - 2 * F.col("weighted")
+    return joined.select(
+        "year", "category", "entities", "producing", "quantity", (100.0 * F.col("top") / F.col("quantity")).alias("top_pct"), "half_entities",
+        (spread.cast("double") / (F.col("entities").cast("double") * F.col("quantity"))).alias("gini"),
+    )

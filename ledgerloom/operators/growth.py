@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import SUM_TYPE
 from ..functions.text import py_slice
+from ..session import broadcast_if, materialize, measured_small
 from .ranking import top_categories
 
 
@@ -59,6 +60,63 @@ def category_growth(panel: DataFrame, base: int = 2024, comp: int = 2025) -> Dat
     return g.select("category", "base", "comp", _growth().alias("growth_pct")).orderBy("growth_pct", "category")
 
 
+def access_watch(panel: DataFrame, base: int = 2024, comp: int = 2025) -> DataFrame:
+    """Entities that lost production in a category which fell as a whole, with their share of its loss.
+
+    An entity is a code, whatever its names; rows without a code are one entity.
+    ``last_producing`` is the latest month on file in which it still produced.
+    """
+    def year_sum(value: str, year: int, kind: str):
+        return F.coalesce(F.sum(F.when(F.year("period") == year, F.col(value))), F.lit(0)).cast(kind)
+
+    months = panel.groupBy("category", "entity_code", "period").agg(F.sum("quantity").alias("q"), F.sum("amount").alias("a"))
+    entities = materialize(months.groupBy("category", "entity_code").agg(
+        year_sum("q", base, "long").alias("base"), year_sum("q", comp, "long").alias("comp"),
+        year_sum("a", base, SUM_TYPE).alias("base_amount"), year_sum("a", comp, SUM_TYPE).alias("comp_amount"),
+        F.max(F.when(F.col("q") > 0, F.col("period"))).alias("last_producing"),
+    ))
+    loss = F.col("base") - F.col("comp")
+    totals = entities.groupBy("category").agg(F.sum("base").alias("b"), F.sum("comp").alias("c"), F.sum(F.when(loss > 0, loss)).alias("lost"))
+    falling, fits = measured_small(totals.filter("b != 0 AND c < b").select("category", "lost"))
+    return entities.filter(loss > 0).join(broadcast_if(falling, fits), "category").select(
+        "category", "entity_code", "base", "comp", "base_amount", "comp_amount", (100.0 * loss / F.col("lost")).alias("pct_of_loss"), "last_producing"
+    )
+
+
+def spending_drivers(panel: DataFrame, base: int = 2024, comp: int = 2025) -> DataFrame:
+    """Why each category's amount changed between two years, split by entity and month of the year.
+
+    ``volume`` is what more or fewer units would have changed at the old amount per
+    unit, ``price`` the rest.  Where one year has no production at all, the change is
+    ``started`` or ``ended``; where only a quantity or an amount is there, it is ``unmatched``.
+    """
+    def year_sum(value: str, year: int, kind: str):
+        return F.coalesce(F.sum(F.when(F.col("year") == year, F.col(value))), F.lit(0)).cast(kind)
+
+    cells = panel.filter(F.col("year").isin(base, comp)).groupBy("category", "entity_code", "month").agg(
+        year_sum("quantity", base, "long").alias("q0"), year_sum("amount", base, SUM_TYPE).alias("a0"),
+        year_sum("quantity", comp, "long").alias("q1"), year_sum("amount", comp, SUM_TYPE).alias("a1"),
+    )
+    kind = (
+        F.when(F.expr("q0 = 0 AND a0 = 0"), "started")
+        .when(F.expr("q1 = 0 AND a1 = 0"), "ended")
+        .when(F.expr("least(q0, q1) > 0 AND least(a0, a1) > 0"), "both")
+        .otherwise("unmatched")
+    )
+    change = F.col("a1") - F.col("a0")
+    volume = (F.col("q1") - F.col("q0")).cast("double") * F.col("a0").cast("double") / F.col("q0").cast("double")
+    both = F.col("kind") == "both"
+
+    def part(value, condition, type_name: str):
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast(type_name)
+
+    return cells.withColumn("kind", kind).groupBy("category").agg(
+        F.sum("a0").cast(SUM_TYPE).alias("base_amount"), F.sum("a1").cast(SUM_TYPE).alias("comp_amount"),
+        part(volume, both, "double").alias("volume"), part(change.cast("double") - volume, both, "double").alias("price"),
+        *[part(change, F.col("kind") == k, SUM_TYPE).alias(k) for k in ("started", "ended", "unmatched")],
+    )
+
+
 def active_months(panel: DataFrame, year: int = 2024) -> DataFrame:
     """Per category, the months of ``year`` whose summed quantity over all entities is above 0."""
     per_month = panel.groupBy("category", "year", "month").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("q"))

@@ -451,6 +451,21 @@ def billing_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return distribution.billing_outliers(_shared_panel(spark, base_dir))
 
 
+def service_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unevenly each category's and year's production is spread over entities."""
+    return distribution.service_concentration(_panel(spark, base_dir))
+
+
+def access_watch(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
+    """Which entities lost production in falling categories, to find problems of access or financing."""
+    return growth.access_watch(_panel(spark, base_dir), base, comp)
+
+
+def spending_drivers(spark: SparkSession, base_dir: str, base: int = BASE_YEAR, comp: int = COMP_YEAR) -> DataFrame:
+    """Why amounts changed between two years: units, amount per unit, services started or ended, or gaps."""
+    return growth.spending_drivers(_panel(spark, base_dir), base, comp)
+
+
 def capacity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next year's monthly quantity of every entity and category, with a check on months already known."""
     return forecast.capacity_forecast(_shared_panel(spark, base_dir))
