@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize
 
+LINE_STARTS = "\n(?=[^\n])"
 MIN_CHARS = 20  # shorter runs, such as a lone brace or "Yes.", may recur by chance and stay
 
 
@@ -75,23 +76,26 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, counts: bool = True
     text must be among them.  n_lines and n_removed replace columns so named, unless
     ``counts`` is false: then they are left out.
     """
-    units = F.split("text", "\n(?=[^\n])")
+    units = F.split("text", LINE_STARTS)
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(units).alias("at", "line"))
     line = F.btrim("line", F.lit(" \t\r\n"))
     lines = keyed.select("doc_id", "doc", "at", line.alias("line")).where("line != ''")
     lines = lines.select("doc_id", "doc", "at", F.xxhash64("line").alias("name"), F.xxhash64(F.lit(1), "line").alias("check"), F.char_length("line").cast("long").alias("chars"))
 
     runs = merge_overlapping(repeated_runs(lines, min_chars), "doc")
-    cut = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("cut")).select(F.col("doc").alias("_doc"), F.col("cut").alias("_cut"))
-    columns = [docs[f"`{c}`"] for c in docs.columns if not (counts and c in ("n_lines", "n_removed"))]
-    joined = docs.select(*columns, F.xxhash64("doc_id", "text").alias("_doc")).join(cut, "_doc", "left")
-    kept = F.filter(units, lambda _, i: ~F.exists("_cut", lambda c: (i >= c["start"]) & (i < c["stop"])))
+    cut = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("cut"))
+    # Numbered names can't clash with the names of the texts' own columns.
+    numbered = {c: f"c{i}" for i, c in enumerate(docs.columns) if not (counts and c in ("n_lines", "n_removed"))}
+    joined = docs.select(*[docs[f"`{c}`"].alias(n) for c, n in numbered.items()], F.xxhash64("doc_id", "text").alias("doc")).join(cut, "doc", "left")
+    whole = F.col(numbered["text"])
+    units = F.split(whole, LINE_STARTS)
+    kept = F.filter(units, lambda _, i: ~F.exists("cut", lambda c: (i >= c["start"]) & (i < c["stop"])))
     n = F.coalesce(F.size(units), F.lit(0))
-    removed = F.coalesce(F.aggregate("_cut", F.lit(0), lambda total, c: total + c["stop"] - c["start"]), F.lit(0))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    if counts:
-        joined = joined.withColumns({"n_lines": F.when(F.col("text").isNull(), 0).otherwise(n), "n_removed": removed})
-    return joined.withColumn("text", text).drop("_doc", "_cut")
+    removed = F.coalesce(F.aggregate("cut", F.lit(0), lambda total, c: total + c["stop"] - c["start"]), F.lit(0))
+    text = F.when(F.col("cut").isNull(), whole).otherwise(F.array_join(kept, "\n"))
+    columns = [(text if c == "text" else F.col(n)).alias(c) for c, n in numbered.items()]
+    counted = [F.when(whole.isNull(), 0).otherwise(n).alias("n_lines"), removed.alias("n_removed")] if counts else []
+    return joined.select(*columns, *counted)
 
 
 def dedup_corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:

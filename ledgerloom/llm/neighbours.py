@@ -122,12 +122,17 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     nodes, owner = np.unique(vectors, axis=0, return_inverse=True)
     by = np.argsort(owner, kind="stable")
     first = np.searchsorted(owner[by], np.arange(len(nodes) + 1))
-    lengths = (nodes**2).sum(axis=1)
-    points = np.column_stack([nodes, np.sqrt(np.maximum(lengths.max() - lengths, 0))]).astype(np.float32)
+    # The graph lies in single precision; lengths near one keep very large and very small vectors within its range.
+    scaled = nodes / np.abs(nodes).max()
+    scaled /= np.sqrt((scaled**2).sum(axis=1).max())
+    lengths = (scaled**2).sum(axis=1)
+    points = np.column_stack([scaled, np.sqrt(np.maximum(lengths.max() - lengths, 0))]).astype(np.float32)
     edges, entry = build_graph(points)
     for at in range(0, len(queries), AT_ONCE):
         some = queries[at : at + AT_ONCE]
-        near, _ = beam_search(points, edges, entry, np.column_stack([some, np.zeros(len(some))]).astype(np.float32), max(BEAM, 2 * k))
+        directions = some / np.abs(some).max(axis=1, keepdims=True)
+        directions /= np.sqrt((directions**2).sum(axis=1, keepdims=True))
+        near, _ = beam_search(points, edges, entry, np.column_stack([directions, np.zeros(len(some))]).astype(np.float32), max(BEAM, 2 * k))
         for query_id, query, found in zip(query_ids[at : at + AT_ONCE], some, near, strict=True):
             found = found[found >= 0]
             members = np.concatenate([by[first[f] : min(first[f + 1], first[f] + k + 1)] for f in found])
@@ -147,10 +152,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, shard_
     found once, with its best score.  Without rows or queries the result is empty.
     """
     embedding = F.col("embedding").cast("array<double>")
-    size = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    filled = F.exists("embedding", lambda x: x != 0)
     plain = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col("vec_id").cast("long"), embedding.alias("embedding"), is_query.alias("is_query"))
-    rows = rows.where(F.col("vec_id").isNotNull() & plain & (size > 0))
+    rows = rows.where(F.col("vec_id").isNotNull() & plain & filled)
     lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").collect()
     if not lengths:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")

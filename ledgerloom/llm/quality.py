@@ -72,12 +72,14 @@ def measured(texts: pa.Array) -> pa.Array:
 def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS) -> BoostedTrees:
     """Trees that tell good documents from bad, fitted to at most ``training_rows`` labelled ones.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad; null is no label).
+    ``labels`` has doc_id and quality (1 good, 0 bad; null or anything else is no label).
     Documents for which ``held_out`` is true are not learned from.
     """
-    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("y")).where("y is not null")
-    statistics = docs.where(~F.coalesce(held_out, F.lit(False))).select(F.col("doc_id").cast("long"), measured("text").alias("x"))
-    sample = statistics.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toArrow()
+    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("y")).where(~F.coalesce(held_out, F.lit(False)) & F.col("y").isin(0.0, 1.0))
+    by_chance = F.xxhash64("doc_id"), F.col("doc_id")
+    known = known.orderBy(*by_chance).limit(training_rows)  # few enough to broadcast, and only their texts are measured
+    labelled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
+    sample = labelled.select("doc_id", measured("text").alias("x"), "y").orderBy(*by_chance).limit(training_rows).toArrow()
     x = np.array(sample.column("x").to_pylist()) if len(sample) else np.zeros((0, 1))
     return fit(x, sample.column("y").to_numpy())
 

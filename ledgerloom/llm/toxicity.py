@@ -85,12 +85,12 @@ def fit_linear(x: np.ndarray, y: np.ndarray, rounds: int = 12, penalty: float =
 def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS) -> Callable[[str], Column]:
     """A column function from text to the probability that it is toxic, 0 to 1.
 
-    ``labels`` has doc_id and toxic (1 or 0; null is no label); documents for which
+    ``labels`` has doc_id and toxic (1 or 0; null or anything else is no label); documents for which
     ``held_out`` is true are not learned from.  Empty and null texts get the score
     of a text without any sign.  Without labels of both kinds the score is the share
     of toxic labels, or 0 if there are none.
     """
-    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double").alias("y")).where(~F.coalesce(held_out, F.lit(False)) & F.col("y").isNotNull())
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double").alias("y")).where(~F.coalesce(held_out, F.lit(False)) & F.col("y").isin(0.0, 1.0))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)  # few enough to broadcast
     sample = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id").select("text", "y"))
     n = {r.y: r["count"] for r in sample.groupBy("y").count().collect()}

@@ -175,6 +175,31 @@ def test_items_are_found_wherever_they_stand_in_long_texts(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(60)) - {d for d, _ in found}
 
 
+def test_lines_are_cut_beside_columns_of_any_name(spark):
+    line = "a line that is long enough to count"
+    docs = spark.createDataFrame([(1, line, "a", "b", 7, 8), (2, f"own\n{line}", "c", None, 9, 0)], "doc_id bigint, text string, _cut string, _doc string, doc int, c0 int")
+    assert line_dedup.dedup_lines(docs, counts=False).columns == docs.columns
+    out = sorted(map(tuple, line_dedup.dedup_lines(docs).collect()))
+    assert out == [(1, line, "a", "b", 7, 8, 1, 0), (2, "own", "c", None, 9, 0, 2, 1)]
+
+
+def test_labels_that_are_neither_0_nor_1_are_ignored(spark, texts):
+    docs = spark.createDataFrame([(i, (t or "") + " vile scum" * (i % 2)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    rows = [(i, i % 2, i % 2) for i in range(len(texts))]
+    labels, odd = (spark.createDataFrame(r, "doc_id bigint, toxic int, quality int") for r in (rows[:-4], [*rows[:-4], *((i, 2 + i % 2, -1) for i, _, _ in rows[-4:])]))
+    for fit in (toxicity.fit_toxicity, lambda *known: quality.quality_score(quality.fit_quality(*known))):
+        scores = [[r[0] for r in docs.orderBy("doc_id").select(fit(docs, known, F.lit(False))("text")).collect()] for known in (labels, odd)]
+        assert scores[0] == pytest.approx(scores[1])
+
+
+def test_neighbours_of_very_long_and_very_short_vectors(spark):
+    for size in (1e140, 1e-140, 1e-170):
+        rows = [(i, [size * (i + 1), size * (i % 3)]) for i in range(30)]
+        found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0, 3).collect()
+        score = {i: size * v[0] for i, v in rows[1:]}
+        assert [r.score for r in sorted(found, key=lambda r: r.rank)] == sorted(score.values(), reverse=True)[:3]
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((600, 16))
