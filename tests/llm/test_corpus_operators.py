@@ -125,6 +125,47 @@ def test_later_copies_of_line_runs_are_cut(spark):
     assert (out[3].text, out[4].text, out[5].text) == ("yes\nother", None, "")
 
 
+def long_runs_seen_before(texts, min_chars):
+    """Per text, the numbers of lines in a run of min_chars characters that also stands earlier, found by trying all runs."""
+    seen, cut = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            for stop in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:stop])
+                if run in seen and sum(map(len, run)) >= min_chars:
+                    gone.update(range(start, stop))
+                seen.add(run)
+        cut.append(gone)
+    return cut
+
+
+@pytest.mark.parametrize("kinds", [3, 12, 40])
+def test_cut_lines_match_trying_all_runs(spark, kinds):
+    rng = random.Random(kinds)
+    kind = ["".join(rng.choices("abc", k=rng.choice((1, 3, 7, 9, 19, 20, 30)))) + str(i) for i in range(kinds)]
+    texts = ["\n".join(rng.choices(kind, k=rng.randint(1, 14))) for _ in range(40)]
+    lines = [(i, i, at, hash(line), len(line), len(line)) for i, t in enumerate(texts) for at, line in enumerate(t.split("\n"))]
+    runs = line_dedup.repeated_runs(spark.createDataFrame(lines, "doc_id bigint, doc bigint, at int, name bigint, check bigint, chars bigint")).collect()
+    found = [{at for r in runs if r.doc == i for at in range(r.start, r.stop)} for i in range(len(texts))]
+    assert found == long_runs_seen_before(texts, line_dedup.MIN_CHARS)
+    starts = {(r.doc, r.start) for r in runs}
+    assert not any((r.doc, r.stop) in starts for r in runs)
+
+
+def test_runs_are_found_though_their_halves_stand_elsewhere(spark):
+    texts = ["aaaaaaaa\nbbbbbbbb", "bbbbbbbb\ncccccccc", "aaaaaaaa\n \t\nbbbbbbbb\n\ncccccccc\nx", "y\naaaaaaaa\nbbbbbbbb\ncccccccc\nz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r.text for r in line_dedup.dedup_lines(docs).orderBy("doc_id").collect()] == [*texts[:3], "y\nz"]
+
+
+def test_short_lines_that_stand_in_many_texts_are_cut(spark):
+    docs = spark.createDataFrame([(i, f"text {i}\nshare this\n" + "rare" * (i % 20 == 0)) for i in range(100)], "doc_id bigint, text string")
+    kept = {r.doc_id: r.text.split("\n") for r in line_dedup.dedup_lines(docs).collect()}
+    assert [i for i, lines in kept.items() if "share this" in lines] == [0]
+    assert sorted(i for i, lines in kept.items() if "rare" in lines) == [0, 20, 40, 60, 80]
+
+
 def test_benchmark_items_are_found_whole_and_paraphrased(spark, texts):
     item = "which river runs past the old mill near the stone bridge answer the silver brook"
     changed = item.replace("old", "ancient").replace("stone", "wooden")
