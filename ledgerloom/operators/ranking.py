@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import SUM_TYPE
 from ..functions.text import is_blank, py_slice
+from ..session import broadcast_if, materialize, measured_small
 
 
 def _year_match(year):
@@ -119,3 +120,31 @@ def entity_category_share(rows: DataFrame) -> DataFrame:
         F.try_divide(100.0 * F.col("quantity"), F.sum("quantity").over(w).cast("double")).alias("quantity_share"),
         F.try_divide(100.0 * F.col("amount").cast("double"), F.sum("amount").over(w).cast("double")).alias("amount_share"),
     ).orderBy("year", "entity_code", "entity_name", "category")
+
+
+def coverage_per_capita(panel: DataFrame, population: DataFrame) -> DataFrame:
+    """Each entity's yearly quantity per 1,000 inhabitants and category, against the average of all entities.
+
+    ``population`` has entity_code and population, one row per code.  An entity on file in
+    a year gets a row for every category of that year, with 0 where it has none of it.
+    The average weighs entities by their inhabitants.  Entities without a population
+    show their quantity only and don't count for the average; rows without a code are
+    left out.
+    """
+    key = ["year", "entity_code", "category"]
+    sums = panel.filter("entity_code IS NOT NULL").groupBy(*key).agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
+    sums = materialize(sums.join(population.filter("population > 0"), "entity_code", "left"))
+    entities = sums.select("year", "entity_code", "population").distinct()
+    inhabitants = entities.groupBy("year").agg(F.sum("population").alias("inhabitants"))
+    produced = F.sum(F.when(F.col("population").isNotNull(), F.col("quantity")))
+    categories = sums.groupBy("year", "category").agg(produced.alias("produced")).join(inhabitants, "year")
+    average = 1000.0 * F.col("produced") / F.col("inhabitants")
+    categories, fits = measured_small(categories.select("year", "category", average.alias("average")))
+
+    # The empty cells join the sums as zeros, so categories without a name need no special join.
+    cells = entities.join(broadcast_if(categories, fits), "year").withColumn("quantity", F.lit(0).cast("long"))
+    known = sums.withColumn("average", F.lit(None).cast("double"))
+    grid = cells.unionByName(known).groupBy(*key).agg(*[F.max(c).alias(c) for c in ("population", "average")], F.sum("quantity").alias("quantity"))
+    per_1000 = 1000.0 * F.col("quantity") / F.col("population")
+    coverage = F.when(F.col("average") > 0, 100.0 * per_1000 / F.col("average"))
+    return grid.select(*key, "population", "quantity", per_1000.alias("per_1000"), coverage.alias("coverage_pct"))

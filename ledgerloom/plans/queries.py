@@ -20,7 +20,7 @@ from ..operators import crosstab, distribution, forecast, growth, ingest, legacy
 from ..session import configure, materialize, new_work_dir
 from ..sources import pages as pg
 from ..sources.extract_lines import ExtractSet
-from . import coverage, load
+from . import coverage, gaps, load
 
 BASE_YEAR, COMP_YEAR = 2024, 2025
 
@@ -226,8 +226,8 @@ def pages_to_extracts_incremental(spark: SparkSession, base_dir: str) -> DataFra
     return job.result(spark)
 
 
-def extract_then_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pages -> extract text files (written first) -> facts of those files, each page a landed folder."""
+def _page_extracts(spark, base_dir) -> ExtractSet:
+    """Pages -> extract text files (written first) -> their lines, each page a landed folder."""
     from ..plans.exports import write_extract_files
 
     out = new_work_dir(spark, "extract_then_load")
@@ -235,8 +235,19 @@ def extract_then_load(spark: SparkSession, base_dir: str) -> DataFrame:
     write_extract_files(pg.pages_to_extracts(payloads), f"{out}/extracts", by=("page_id", "file_name"), small_files=True)
     saved = pg.read_page_extract_files(spark, f"{out}/extracts")
     fetched = payloads.select("page_id", "fetched_at")
-    landed = pg.pages_as_landed_lines(saved.join(fetched, "page_id"))
-    return ingest.build_facts(ExtractSet(landed))
+    return ExtractSet(pg.pages_as_landed_lines(saved.join(fetched, "page_id")))
+
+
+def extract_then_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the pages' tables as extract files and return the facts of those files."""
+    return ingest.build_facts(_page_extracts(spark, base_dir))
+
+
+def fill_gaps_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed files, fill the months that entities lack in them from saved pages, and return what was filled."""
+    out = new_work_dir(spark, "gaps")
+    load.load_facts(extracts(spark, base_dir), out)
+    return gaps.fill_gaps(_page_extracts(spark, base_dir), load.fact_table(spark, out))
 
 
 # ---------------------------------------------------------------- cross-tabs
