@@ -129,8 +129,13 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, counts: bool = True
     joined = docs.select(*[docs[f"`{c}`"].alias(n) for c, n in numbered.items()], F.xxhash64("doc_id", "text").alias("doc")).join(cut, "doc", "left")
     whole = F.col(numbered["text"])
     units = F.split(whole, LINE_STARTS)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), "cut")
-    text = F.when(F.col("cut").isNull(), whole).otherwise(F.array_join(F.transform(kept, lambda i: F.get(units, i)), "\n"))
+
+    def without_cut(lines):
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # As the variable of an outer function, the lines are split once per text, not once per kept line.
+    text = F.when(F.col("cut").isNull(), whole).otherwise(F.get(F.transform(F.array(units), without_cut), F.lit(0)))
     columns = [(text if c == "text" else F.col(n)).alias(c) for c, n in numbered.items()]
     counted = [F.when(whole.isNull(), 0).otherwise(F.size(units)).alias("n_lines"), F.coalesce(F.size("cut"), F.lit(0)).alias("n_removed")] if counts else []
     return joined.select(*columns, *counted)
