@@ -2,20 +2,16 @@
 
 A passage is any run of ``window`` words.  Each is stood for by one short phrase
 inside it, chosen by content (the least hash), so equal passages are stood for by
-equal phrases.  Phrases that recur anywhere are compiled into Aho-Corasick automata,
-each of bounded size, and all documents are streamed through them to find every
-occurrence.  Neighbouring passages with the same phrase are then counted together, by
-hashes of all their words, and only those that truly recur are cut.
-
-In the automata a word is one of 256 symbols.  A node lists its successors one after
-the other, so few symbols keep every step short.  Phrases that share all their symbols
-can only add candidates, which the count removes again.
+equal phrases.  Phrases are counted over the whole corpus, and those that recur are
+marked in a Bloom filter of bounded size.  One more pass over the documents then finds
+every passage whose phrase is marked, so the work grows with the corpus, not with the
+corpus times its repeated text.  Neighbouring passages with the same phrase are counted
+together, by hashes of all their words, and only those that truly recur are cut: a
+phrase marked by chance adds a candidate, never a cut.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +22,10 @@ from ledgerloom.session import materialize, new_work_dir
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 8
-PHRASES_PER_AUTOMATON = 600_000
+# Bits of the filter for each recurring phrase, and at most; beyond that more phrases are marked by chance.
+FILTER_BITS = 16
+MOST_FILTER_BITS = 1 << 29
+CHUNK_BITS = 1 << 19
 WORD_FACTOR = 0xA0761D6478BD642F
 
 
@@ -44,55 +43,69 @@ def run_hashes(hashes: np.ndarray, length: int, factor: int) -> np.ndarray:
     return span_hashes(hashes, slice(0, len(hashes) - length + 1), slice(length, None), factor)
 
 
-def phrase_starts(hashes: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """For each window, where the phrase that stands for it starts."""
-    ranks = run_hashes(hashes, phrase, FACTORS[0])
+def phrase_starts(ranks: np.ndarray, window: int, phrase: int) -> np.ndarray:
+    """For each window, where the phrase that stands for it starts; ``ranks`` are the hashes of all phrases."""
     inside = np.lib.stride_tricks.sliding_window_view(ranks, window - phrase + 1)
     return inside.argmin(axis=1) + np.arange(len(inside))
 
 
-def symbols(hashes: np.ndarray) -> str:
-    """One character per word, out of 256."""
-    return (np.uint32(0x100) + (hashes >> np.uint64(56)).astype("<u4")).tobytes().decode("utf-32-le")
-
-
-@lru_cache(maxsize=1)
-def automaton(phrases: str, length: int):
-    """Finds the phrases, given one after the other; kept between the tasks of a worker."""
-    import ahocorasick
-
-    found = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for at in range(0, len(phrases), length):
-        found.add_word(phrases[at : at + length])
-    found.make_automaton()
-    return found
-
-
 def recurring_phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
-    """Phrases (symbols) that stand for a passage at more than one place."""
+    """Phrases (their hashes) that stand for a passage at more than one place."""
 
     def choose(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                found: dict[str, int] = {}
+                found = [np.zeros(0, np.uint64)]
                 for text in batch.column(0).slice(at, 512).to_pylist():
                     hashes = word_hashes(text)
                     if len(hashes) >= window:
-                        word = symbols(hashes)
-                        for start in np.unique(phrase_starts(hashes, window, phrase)).tolist():
-                            key = word[start : start + phrase]
-                            found[key] = found.get(key, 0) + 1
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["phrase", "n"])
+                        ranks = run_hashes(hashes, phrase, FACTORS[0])
+                        found.append(ranks[np.unique(phrase_starts(ranks, window, phrase))])
+                phrases, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(n.astype(np.int64))], ["phrase", "n"])
+
+    return docs.select("text").mapInArrow(choose, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
+
+
+def filter_places(phrases: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of a filter that mark each phrase; ``bits`` is a power of two up to 2**32."""
+    last = np.uint64(bits - 1)
+    return phrases & last, (phrases >> np.uint64(32)) & last
+
+
+def phrase_filter(phrases: DataFrame) -> np.ndarray:
+    """A Bloom filter of the phrases, as bytes; each piece of it is made by one task."""
+    bits = 1 << max(CHUNK_BITS.bit_length() - 1, (FILTER_BITS * phrases.count()).bit_length())
+    bits = min(bits, MOST_FILTER_BITS)
+
+    def place(batches):
+        for batch in batches:
+            places = np.concatenate(filter_places(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), bits)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(places // CHUNK_BITS), pa.array(places % CHUNK_BITS)], ["chunk", "place"])
+
+    def mark(key, table):
+        marks = np.zeros(CHUNK_BITS, bool)
+        marks[table.column("place").to_numpy()] = True
+        return pa.table({"chunk": pa.array([key[0].as_py()], pa.int64()), "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
+
+    made = phrases.mapInArrow(place, "chunk bigint, place bigint").groupBy("chunk").applyInArrow(mark, "chunk bigint, marks binary").toArrow()
+    whole = np.zeros((bits // CHUNK_BITS, CHUNK_BITS // 8), np.uint8)
+    for chunk, marks in zip(made.column("chunk").to_pylist(), made.column("marks"), strict=True):
+        whole[chunk] = np.frombuffer(marks.as_buffer(), np.uint8)
+    return whole.ravel()
+
 
-    return docs.select("text").mapInArrow(choose, "phrase string, n bigint").groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
+def marked(marks: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """Which phrases the filter has; a few that it was not made of are among them."""
+    first, second = ((marks[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 for at in filter_places(phrases, 8 * len(marks)))
+    return (first & second).astype(bool)
 
 
-def candidate_runs(keyed: DataFrame, phrases: str, window: int, phrase: int) -> DataFrame:
-    """Every run of windows whose phrase one automaton finds."""
-    sent = keyed.sparkSession.sparkContext.broadcast(phrases)
+def candidate_runs(keyed: DataFrame, marks: np.ndarray, window: int, phrase: int) -> DataFrame:
+    """Every run of windows whose phrase is marked in the filter."""
+    sent = keyed.sparkSession.sparkContext.broadcast(marks)
 
     def locate(batches):
-        finder = automaton(sent.value, phrase)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = []
@@ -100,16 +113,14 @@ def candidate_runs(keyed: DataFrame, phrases: str, window: int, phrase: int) ->
                     hashes = word_hashes(text)
                     if len(hashes) < window:
                         continue
-                    hit = np.zeros(len(hashes), bool)
-                    hit[[end - phrase + 1 for end, _ in finder.iter(symbols(hashes))]] = True
-                    anchors = phrase_starts(hashes, window, phrase)
+                    ranks = run_hashes(hashes, phrase, FACTORS[0])
+                    anchors = phrase_starts(ranks, window, phrase)
                     starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
                     stops = np.r_[starts[1:], len(anchors)]
-                    found = hit[anchors[starts]]
+                    found = marked(sent.value, ranks[anchors[starts]])
                     if found.any():
                         starts, stops = starts[found], stops[found]
-                        heads = span_hashes(hashes, anchors[starts], anchors[starts] + phrase, FACTORS[0])
-                        rows.append((doc, check, None, run_rows(hashes, 0, starts, stops, anchors[starts], heads, window)))
+                        rows.append((doc, check, None, run_rows(hashes, 0, starts, stops, anchors[starts], ranks[anchors[starts]], window)))
                 if rows:
                     yield run_batch(rows)
 
@@ -146,12 +157,7 @@ def cut_recurring_passages(docs: DataFrame, window: int = WINDOW_WORDS, phrase:
     spark = docs.sparkSession
     keyed = with_keys(docs)
     phrases = materialize(recurring_phrases(keyed, window, phrase))
-    parts = max(1, -(-phrases.count() // PHRASES_PER_AUTOMATON))
-    runs = None
-    for part in range(parts):
-        some = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part).toArrow().column(0)
-        found = candidate_runs(keyed, "".join(some.to_pylist()), window, phrase)
-        runs = found if runs is None else runs.union(found)
+    runs = candidate_runs(keyed, phrase_filter(phrases), window, phrase)
     tables = Tables(spark, new_work_dir(spark, "passages"))
     whole, mixed = settle(tables, tables.write(runs, "runs"))
     singles, _ = settle(tables, tables.write(single_windows(keyed, mixed, window), "windows"))

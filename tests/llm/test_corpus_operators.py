@@ -116,6 +116,16 @@ def test_recurring_passages_match_counting_all_windows(docs, texts):
         assert cut[i].kept == b" ".join(x for k, x in enumerate(w) if k not in gone).decode()
 
 
+def test_one_bounded_filter_marks_all_recurring_phrases(spark, monkeypatch):
+    monkeypatch.setattr(passages, "MOST_FILTER_BITS", 1 << 20)
+    phrases = spark.range(200_000).select(F.xxhash64("id").alias("phrase"))
+    marks = passages.phrase_filter(phrases)
+    assert 8 * len(marks) == 1 << 20
+    known = phrases.toPandas().phrase.to_numpy().view(np.uint64)
+    assert passages.marked(marks, known).all()
+    assert passages.marked(marks, known ^ np.uint64(0x5A5A5A5A5A5A5A5A)).mean() < 0.2
+
+
 def test_later_copies_of_line_runs_are_cut(spark):
     shared = "the first line of a shared run\nyes\n\nand its last line here"
     rows = [(1, f"own start\n{shared}\nown end", None, None), (2, f"{shared}\nmore", None, None), (3, "yes\nother", None, None), (4, None, None, None), (5, "", None, None)]
