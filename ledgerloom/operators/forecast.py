@@ -4,7 +4,7 @@ A series is an entity's quantity in a category.  Its own months are too few and
 to show a season, so the season comes from the category as a whole: how its production in
 each month of the year compares with its average month.  The series only gives the level,
 a mean of its recent months after the season is taken out, in which later months weigh
-more.  Both are plain sums, so one shuffle serves any number of series.
+more.  A series is one row with all its months, so its forecasts need no join with its values.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if, materialize, measured_small
+from ..session import broadcast_if, measured_small, store
 
 PLAN_MONTHS = 12
 CHECK_MONTHS = 6
@@ -28,24 +28,26 @@ def season(sums: DataFrame) -> DataFrame:
     return by_month.join(mean, "category").select("category", "month", (F.col("q") / F.col("mean")).alias("factor"))
 
 
-def project(sums: DataFrame, months: list, known: list) -> DataFrame:
-    """Forecast ``months`` for every series from its values in the ``known`` months only."""
-    age = {m: len(known) - 1 - i for i, m in enumerate(known)}
-    weights = {m: MEMORY ** a for m, a in age.items()}
-    past = sums.filter(F.col("period").isin(known)) if known else sums.limit(0)
-    factors, fits = measured_small(season(past))
-    weight = F.create_map(*[F.lit(x) for m in known for x in (m, weights[m])]) if known else F.lit(None).cast("map<date,double>")
-    level = past.join(broadcast_if(factors, fits), (F.month("period") == factors["month"]) & (past["category"] == factors["category"]), "left").select(
-        past["entity_code"], past["category"],
-        (F.col("quantity") * F.element_at(weight, F.col("period")) / F.coalesce("factor", F.lit(1.0))).alias("part"),
-    )
-    total = sum(weights.values()) or 1.0
-    levels = level.groupBy("entity_code", "category").agg((F.sum("part") / total).alias("level"))
-    series = sums.select("entity_code", "category").distinct().join(levels, ["entity_code", "category"], "left")
-    wanted = series.select("*", F.explode(F.array(*[F.lit(m) for m in months])).alias("period")).withColumn("month", F.month("period"))
-    value = F.coalesce(F.col("level") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
-    return wanted.join(broadcast_if(factors, fits), ["category", "month"], "left").select(
-        "period", "entity_code", "category", F.greatest(value, F.lit(0.0)).alias("forecast")
+def project(sums: DataFrame, series: DataFrame, months: list, known: list) -> DataFrame:
+    """Forecast ``months`` for every given series from its values in the ``known`` months only.
+
+    ``series`` has entity_code, category and actuals, a map of quantities by month that is passed on.
+    """
+    weights = {m: MEMORY ** (len(known) - 1 - i) for i, m in enumerate(known)}
+    factors, fits = measured_small(season(sums.filter(F.col("period").isin(known)) if known else sums.limit(0)))
+    by_month = factors.groupBy("category").agg(F.map_from_entries(F.collect_list(F.struct("month", "factor"))).alias("factors"))
+    rows = series.join(broadcast_if(by_month, fits), "category", "left")
+
+    def factor(month):
+        return F.coalesce(F.element_at("factors", F.lit(month.month)), F.lit(1.0))
+
+    parts = [F.coalesce(F.element_at("actuals", F.lit(m)), F.lit(0)) * F.lit(w) / factor(m) for m, w in weights.items()]
+    level = F.aggregate(F.array(F.lit(0.0), *parts), F.lit(0.0), lambda x, y: x + y) / (sum(weights.values()) or 1.0)
+    rows = rows.select("entity_code", "category", "actuals", "factors", F.greatest(level, F.lit(0.0)).alias("level"))
+    wanted = F.array(*[F.struct(F.lit(m).alias("period"), factor(m).alias("factor")) for m in months])
+    return rows.select("entity_code", "category", "actuals", "level", F.inline(wanted)).select(
+        "period", "entity_code", "category", (F.col("level") * F.col("factor")).alias("forecast"),
+        F.coalesce(F.element_at("actuals", F.col("period")), F.lit(0)).alias("actual"),
     )
 
 
@@ -56,20 +58,18 @@ def capacity_forecast(panel: DataFrame) -> DataFrame:
     checks, the actual quantity.  Series that never produced are left out; a month without
     a value counts as 0.
     """
-    sums = panel.filter(F.col("entity_code").isNotNull()).groupBy("entity_code", "category", "period").agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity")
-    )
-    sums = materialize(sums)
-    known = [r.period for r in panel.select("period").distinct().orderBy("period").collect()]
-    producing = sums.filter("quantity > 0").select("entity_code", "category").distinct()
-    sums = materialize(sums.join(producing, ["entity_code", "category"], "left_semi"))
+    coded = panel.groupBy("entity_code", "category", "period").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
+    # One row per series with all its months: months on file count even if only rows without a code have them.
+    months = F.map_from_entries(F.collect_list(F.struct("period", "quantity"))).alias("actuals")
+    series = store(coded.groupBy("entity_code", "category").agg(months, F.max("quantity").alias("most")))
+    known = [r.period for r in series.select(F.explode(F.map_keys("actuals")).alias("period")).distinct().orderBy("period").collect()]
+    series = series.filter("entity_code IS NOT NULL AND most > 0").select("entity_code", "category", "actuals")
+    sums = series.select("category", F.explode("actuals").alias("period", "quantity"))
     if not known:
-        return sums.select(F.lit("plan").alias("kind"), "period", "entity_code", "category", F.lit(0.0).alias("forecast"), F.col("quantity").alias("actual"))
+        return series.select(F.lit("plan").alias("kind"), F.lit(None).cast("date").alias("period"), "entity_code", "category", F.lit(0.0).alias("forecast"), F.lit(None).cast("long").alias("actual"))
     last = known[-1]
     ahead = [last.replace(year=last.year + (last.month + i) // 12, month=(last.month + i) % 12 + 1) for i in range(PLAN_MONTHS)]
-    plan = project(sums, ahead, known).select(F.lit("plan").alias("kind"), "*", F.lit(None).cast("long").alias("actual"))
-    check = project(sums, known[-CHECK_MONTHS:], known[:-CHECK_MONTHS])
-    check = check.join(sums, ["period", "entity_code", "category"], "left").select(
-        F.lit("check").alias("kind"), "period", "entity_code", "category", "forecast", F.coalesce("quantity", F.lit(0)).alias("actual")
-    )
-    return plan.union(check)
+    plan = project(sums, series, ahead, known).withColumn("actual", F.lit(None).cast("long"))
+    check = project(sums, series, known[-CHECK_MONTHS:], known[:-CHECK_MONTHS])
+    columns = ["period", "entity_code", "category", "forecast", "actual"]
+    return plan.select(F.lit("plan").alias("kind"), *columns).union(check.select(F.lit("check").alias("kind"), *columns))
