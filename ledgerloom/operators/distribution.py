@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if, materialize, measured_small
+from ..session import broadcast_if, materialize, measured_small, store
 
 RANKS_AT_ONCE = 10_000  # ranks summed up in one piece
 
@@ -197,14 +197,14 @@ def service_concentration(panel: DataFrame) -> DataFrame:
     from .crosstab import number_within
 
     coded = panel.filter(F.col("entity_code").isNotNull())
-    cells = materialize(coded.groupBy("year", "category", "entity_code").agg(F.sum("quantity").alias("q")))
+    cells = store(coded.groupBy("year", "category", "entity_code").agg(F.sum("quantity").alias("q")))
     whole = cells.groupBy("year", "entity_code").agg(F.sum("q").alias("q"))
     years = whole.groupBy("year").agg(F.count(F.lit(1)).alias("entities"))
     values = cells.select(F.struct("year", "category", F.lit(False).alias("whole")).alias("g"), "q").union(
         whole.select(F.struct("year", F.lit(None).cast("string").alias("category"), F.lit(True).alias("whole")), "q")
     )
     ranked = number_within(values.filter("q > 0"), "g", [F.col("q").desc()])
-    ranked = materialize(ranked.select("g", "q", "position", F.floor((F.col("position") - 1) / RANKS_AT_ONCE).alias("piece")))
+    ranked = store(ranked.select("g", "q", "position", F.floor((F.col("position") - 1) / RANKS_AT_ONCE).alias("piece")))
 
     pieces = ranked.groupBy("g", "piece").agg(
         F.sum("q").alias("sum"), F.count(F.lit(1)).alias("n"), F.max("q").alias("top"), F.sum(F.col("q").cast("decimal(38,0)") * F.col("position")).alias("weighted")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import SUM_TYPE
 from ..functions.text import py_slice
-from ..session import broadcast_if, materialize, measured_small
+from ..session import broadcast_if, measured_small, store
 from .ranking import top_categories
 
 
@@ -70,7 +70,7 @@ def access_watch(panel: DataFrame, base: int = 2024, comp: int = 2025) -> DataFr
         return F.coalesce(F.sum(F.when(F.year("period") == year, F.col(value))), F.lit(0)).cast(kind)
 
     months = panel.groupBy("category", "entity_code", "period").agg(F.sum("quantity").alias("q"), F.sum("amount").alias("a"))
-    entities = materialize(months.groupBy("category", "entity_code").agg(
+    entities = store(months.groupBy("category", "entity_code").agg(
         year_sum("q", base, "long").alias("base"), year_sum("q", comp, "long").alias("comp"),
         year_sum("a", base, SUM_TYPE).alias("base_amount"), year_sum("a", comp, SUM_TYPE).alias("comp_amount"),
         F.max(F.when(F.col("q") > 0, F.col("period"))).alias("last_producing"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import SUM_TYPE
 from ..functions.text import is_blank, py_slice
-from ..session import broadcast_if, materialize, measured_small
+from ..session import broadcast_if, measured_small, store
 
 
 def _year_match(year):
@@ -133,7 +133,7 @@ def coverage_per_capita(panel: DataFrame, population: DataFrame) -> DataFrame:
     """
     key = ["year", "entity_code", "category"]
     sums = panel.filter("entity_code IS NOT NULL").groupBy(*key).agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
-    sums = materialize(sums.join(population.filter("population > 0"), "entity_code", "left"))
+    sums = store(sums.join(population.filter("population > 0"), "entity_code", "left"))
     entities = sums.select("year", "entity_code", "population").distinct()
     inhabitants = entities.groupBy("year").agg(F.sum("population").alias("inhabitants"))
     produced = F.sum(F.when(F.col("population").isNotNull(), F.col("quantity")))
