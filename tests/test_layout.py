@@ -39,3 +39,11 @@ def test_single_cells_are_those_of_the_whole_split(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string").crossJoin(spark.range(5).select(F.col("id").cast("int").alias("at")))
     wrong = df.filter(~cell_at("line", F.col("at")).eqNullSafe(F.get(split_cells("line"), F.col("at") - 1)))
     assert wrong.isEmpty(), wrong.collect()
+
+
+def test_rows_are_numbered_within_their_group_without_a_second_shuffle(spark):
+    rows = [(g, v) for g in ("a", "b", "c") for v in range(50, 0, -1)]
+    numbered = crosstab.number_within(spark.createDataFrame(rows, "g string, v int").repartition(7), "g", [F.col("v").asc()])
+    assert sorted(tuple(r) for r in numbered.select("g", "v", "position").collect()) == sorted((g, v, v) for g, v in rows)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert shuffles(numbered) == 0 and "Window" not in plan
