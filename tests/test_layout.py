@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import cell_at, split_cells
 from ledgerloom.operators import crosstab, ingest, ranking
+from ledgerloom.plans.delivery import differing_rows
 from ledgerloom.sources.extract_lines import ExtractSet
 from tests.helpers import GOLDEN, landed
 
@@ -47,3 +48,16 @@ def test_rows_are_numbered_within_their_group_without_a_second_shuffle(spark):
     assert sorted(tuple(r) for r in numbered.select("g", "v", "position").collect()) == sorted((g, v, v) for g, v in rows)
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert shuffles(numbered) == 0 and "Window" not in plan
+
+
+def test_delivered_values_are_compared_by_label(spark):
+    def values(*rows):
+        return spark.createDataFrame([("2024-01", "m", *r) for r in rows], "period string, measure string, label string, category string, v int").withColumn("value", F.col("v").cast("decimal(28,2)")).drop("v")
+
+    wanted = values(("A", "x", 1), ("A", "y", 2), ("B", "x", 3), ("C", "x", 4), ("D", "x", 5), ("D", "x", 5))
+    loaded = values(("A", "x", 2), ("A", "y", 1), ("B", "x", 3), ("D", "y", 5), ("D", "y", 5), ("E", "x", 6))
+    wrong = differing_rows(wanted, loaded)
+    assert sorted(r.label for r in wrong.collect()) == ["A", "C", "D", "E"]
+    assert differing_rows(wanted, wanted).isEmpty()
+    plan = wrong._jdf.queryExecution().executedPlan().toString()
+    assert "category" not in re.search(r"Exchange hashpartitioning.*", plan)[0]
