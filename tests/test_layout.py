@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import cell_at, split_cells
 from ledgerloom.operators import crosstab, ingest, ranking
 from ledgerloom.plans.delivery import differing_rows
+from ledgerloom.session import unsorted_partitions
 from ledgerloom.sources.extract_lines import ExtractSet
 from tests.helpers import GOLDEN, landed
 
@@ -50,6 +51,18 @@ def test_rows_are_numbered_within_their_group_without_a_second_shuffle(spark):
     assert shuffles(numbered) == 0 and "Window" not in plan
 
 
+def test_loads_write_their_folders_without_a_sort(spark, tmp_path):
+    spark.sql(f"CREATE TABLE folders (v BIGINT, k BIGINT) USING parquet PARTITIONED BY (k) LOCATION '{tmp_path}/folders'")
+    try:
+        insert = "EXPLAIN INSERT INTO folders SELECT id, id % 3 FROM range(9)"
+        assert "Sort" in spark.sql(insert).first()[0]
+        with unsorted_partitions(spark):
+            assert "Sort" not in spark.sql(insert).first()[0]
+        assert "Sort" in spark.sql(insert).first()[0]
+    finally:
+        spark.sql("DROP TABLE folders")
+
+
 def test_delivered_values_are_compared_by_label(spark):
     def values(*rows):
         return spark.createDataFrame([("2024-01", "m", *r) for r in rows], "period string, measure string, label string, category string, v int").withColumn("value", F.col("v").cast("decimal(28,2)")).drop("v")
