@@ -78,15 +78,13 @@ def peak_period(summary: DataFrame) -> DataFrame:
 def entity_ranking(panel: DataFrame) -> DataFrame:
     """Entity name and code pairs over their producing rows: months, quantity and amount."""
     p = panel.filter(F.col("quantity") > 0)
-    return (
-        p.groupBy("entity_name", "entity_code")
-        .agg(
-            F.count_distinct("period").alias("periods"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("amount").cast(SUM_TYPE).alias("amount"),
-        )
-        .orderBy(F.col("quantity").desc(), F.col("entity_code").asc(), F.col("entity_name").asc())
+    entities = p.groupBy("entity_name", "entity_code").agg(
+        F.count_distinct("period").alias("periods"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("amount").cast(SUM_TYPE).alias("amount"),
     )
+    # written once: a global sort reads its rows twice, and would sum up the panel twice
+    return store(entities).orderBy(F.col("quantity").desc(), F.col("entity_code").asc(), F.col("entity_name").asc())
 
 
 def namesake_groups(totals: DataFrame) -> DataFrame:

@@ -74,3 +74,8 @@ def test_delivered_values_are_compared_by_label(spark):
     assert differing_rows(wanted, wanted).isEmpty()
     plan = wrong._jdf.queryExecution().executedPlan().toString()
     assert "category" not in re.search(r"Exchange hashpartitioning.*", plan)[0]
+
+
+def test_ranking_sums_the_panel_once(spark):
+    panel = ingest.build_panel(ingest.build_facts(ExtractSet(landed(spark, GOLDEN)), by_entity=True))
+    assert "Aggregate" not in ranking.entity_ranking(panel)._jdf.queryExecution().executedPlan().toString()
