@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import SUM_TYPE
 from ..functions.text import is_blank
-from ..session import materialize
+from ..session import materialize, store
 from ..sources.extract_lines import ExtractSet
 from . import distribution, growth, ingest, ranking, summary
 
@@ -111,7 +111,7 @@ def dashboard_figures(es: ExtractSet, years=None, n_categories=10, n_entities=15
 
 def notebook_figures(es: ExtractSet, base=2024, comp=2025) -> DataFrame:
     """The notebook run with fixed parameters, as (panel, figures-as-JSON) rows."""
-    facts = materialize(ingest.build_facts(es))
+    facts = store(ingest.build_facts(es))
     totals = materialize(ingest.build_totals(es))
     categories = materialize(ingest.category_months(facts))
     parts = [
