@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import AMOUNT, MEASURES, QUANTITY, ROLE_CATEGORY
 from ..functions.numbers import SUM_TYPE, VALUE_TYPE, parse_br_zero
-from ..session import materialize
+from ..session import broadcast_if, materialize, measured_small
 from ..sources.extract_lines import ExtractSet
 from .ingest import explode_cells, version_totals
 
@@ -91,13 +91,16 @@ def value_changes(es: ExtractSet) -> DataFrame:
     """Every entity and category value that differs between successive versions of a file.
 
     Only files saved more than once are read.  A value that a version lacks, or that it
-    cannot read, is 0; repeated lines add up.
+    cannot read, is 0; repeated lines add up.  All versions of an entity's lines meet in
+    one task, so that its values are compared without a shuffle of their own.
     """
     versions = es.described.filter(F.col("loadable") & F.col("measure").isin(*MEASURES))
     count = F.max("version_no").over(Window.partitionBy("folder", "file_name")).cast("int")
     versions = materialize(versions.withColumn("last_version", count).filter(F.col("last_version") > 1))
     keep = ["folder", "file_name", "version_no", "last_version", "entity_code", "entity_name"]
-    cells = explode_cells(es, es.lines_of(versions).filter(~F.col("is_footer")), keep, (ROLE_CATEGORY,))
+    lines = es.entity_lines_of(versions)
+    lines = es.lines_of(versions) if lines is None else lines
+    cells = explode_cells(es, lines.filter(~F.col("is_footer")), keep, (ROLE_CATEGORY,))
     key = ["folder", "file_name", "last_version", "entity_code", "entity_name", F.col("header").alias("category")]
     sums = cells.groupBy(*key, "version_no").agg(F.sum(parse_br_zero("raw")).cast(SUM_TYPE).alias("value"))
     # One value per version of the file, so the map stays short.
@@ -113,8 +116,8 @@ def value_changes(es: ExtractSet) -> DataFrame:
         lambda v: F.struct(v.alias("version"), value(v - 1).alias("old_value"), value(v).alias("new_value")),
     )
     changes = values.select("folder", "file_name", "entity_code", "entity_name", "category", F.inline(F.filter(steps, lambda s: s["old_value"] != s["new_value"])))
-    saved = versions.select("folder", "file_name", F.col("version_no").alias("version"), "saved_at")
-    return changes.join(saved, ["folder", "file_name", "version"]).select(
+    saved, fits = measured_small(versions.select("folder", "file_name", F.col("version_no").alias("version"), "saved_at"))
+    return changes.join(broadcast_if(saved, fits), ["folder", "file_name", "version"]).select(
         "folder", "file_name", "version", "saved_at", "entity_code", "entity_name", "category", "old_value", "new_value"
     )
 

@@ -1,15 +1,16 @@
 """Sums per entity move each line once, as text, and no cell by itself."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import cell_at, split_cells
-from ledgerloom.operators import crosstab, ingest, ranking
+from ledgerloom.operators import crosstab, ingest, quality, ranking
 from ledgerloom.plans.delivery import differing_rows
 from ledgerloom.session import unsorted_partitions
 from ledgerloom.sources.extract_lines import ExtractSet
-from tests.helpers import GOLDEN, landed
+from tests.helpers import GOLDEN, Q24, SAVED, landed
 
 
 def shuffles(df):
@@ -79,3 +80,12 @@ def test_delivered_values_are_compared_by_label(spark):
 def test_ranking_sums_the_panel_once(spark):
     panel = ingest.build_panel(ingest.build_facts(ExtractSet(landed(spark, GOLDEN)), by_entity=True))
     assert "Aggregate" not in ranking.entity_ranking(panel)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changes_of_a_file_are_found_without_shuffling_cells(spark):
+    name = "sia_qtd_aprovada_012024.csv"
+    es = ExtractSet(landed(spark, {name: [(SAVED, Q24), (SAVED + dt.timedelta(1), Q24.replace("1.200", "1.300"))]}))
+    changes = quality.value_changes(es)
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)", changes._jdf.queryExecution().executedPlan().toString())
+    assert exchanges == ["code"]
+    assert [(r.entity_code, r.category, int(r.old_value), int(r.new_value)) for r in changes.collect()] == [("100001", "0101 Alpha", 1200, 1300)]
