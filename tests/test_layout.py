@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import cell_at, split_cells
-from ledgerloom.operators import crosstab, ingest, quality, ranking
+from ledgerloom.operators import crosstab, ingest, legacy, quality, ranking
 from ledgerloom.plans.delivery import differing_rows
 from ledgerloom.session import unsorted_partitions
 from ledgerloom.sources.extract_lines import ExtractSet
@@ -89,3 +89,14 @@ def test_changes_of_a_file_are_found_without_shuffling_cells(spark):
     exchanges = re.findall(r"Exchange hashpartitioning\((\w+)", changes._jdf.queryExecution().executedPlan().toString())
     assert exchanges == ["code"]
     assert [(r.entity_code, r.category, int(r.old_value), int(r.new_value)) for r in changes.collect()] == [("100001", "0101 Alpha", 1200, 1300)]
+
+
+def test_old_rows_are_laid_out_by_cell_before_they_are_summed(spark, monkeypatch):
+    monkeypatch.setattr(legacy, "ROWS_AT_ONCE", 10)
+    schema = "id long, entity string, entity_code string, category string, quantity long, amount decimal(18,2), source_file string"
+    old = spark.createDataFrame([(i, f"{i % 90:06d} X", None, "a", 1, None, "b/extract_qtd_aprovada_102025.csv") for i in range(180)], schema)
+    both = legacy.reconcile_legacy_totals(old, ingest.build_facts(ExtractSet(landed(spark, GOLDEN))))
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(source_file#\d+, entity#\d+, entity_code#\d+, category#\d+, 18\), REPARTITION_BY_NUM", plan)
+    row = both.filter("legacy_rows > 0").first()
+    assert (row.legacy_rows, row.legacy_loads, int(row.legacy_sum), int(row.legacy_data_sum)) == (180, 2, 180, 90)
