@@ -15,7 +15,7 @@ from ..functions.labels import QUANTITY
 from ..functions.numbers import VALUE_TYPE
 from ..functions.text import WS_CLASS
 from ..operators import ingest
-from ..session import broadcast_if, materialize, measured_small
+from ..session import broadcast_if, materialize, measured_small, store
 from ..sources.extract_lines import ExtractSet
 from .file_table import FileTable
 
@@ -39,10 +39,14 @@ def gap_rows(facts: DataFrame, pages: ExtractSet) -> DataFrame:
     several values the page fetched last counts, then the highest page id, then the first cell.
     """
     found = ingest.build_facts(pages, whole_lines=True).filter("entity_code IS NOT NULL AND coalesce(quantity, amount) IS NOT NULL")
-    missing = found.join(facts.select(*GAP).distinct(), GAP, "left_anti")
-
-    spelled, few = measured_small(facts.groupBy(_same_text("category").alias("text")).agg(F.min("category").alias("known_category")))
-    named, fits = measured_small(facts.filter("entity_name IS NOT NULL").groupBy("entity_code").agg(F.min("entity_name").alias("known_name")))
+    # An entity's line gives a fact per category: these few rows hold all that is asked of the facts but their categories.
+    known = store(facts.select(*GAP, "entity_name").distinct())
+    missing = found.join(known.select(*GAP).distinct(), GAP, "left_anti")
+
+    # Written first: Spark would drop the distinct before a minimum, and compare the text of every fact.
+    categories = materialize(facts.select("category").distinct())
+    spelled, few = measured_small(categories.groupBy(_same_text("category").alias("text")).agg(F.min("category").alias("known_category")))
+    named, fits = measured_small(known.filter("entity_name IS NOT NULL").groupBy("entity_code").agg(F.min("entity_name").alias("known_name")))
     fetched, small = measured_small(pages.chosen.select("source_file", F.col("saved_at").alias("fetched_at")))
     rows = missing.withColumn("text", _same_text("category")).join(broadcast_if(spelled, few), "text", "left")
     rows = rows.join(broadcast_if(named, fits), "entity_code", "left").join(broadcast_if(fetched, small), "source_file")
