@@ -9,7 +9,7 @@ from ledgerloom.functions.text import cell_at, split_cells
 from ledgerloom.operators import crosstab, ingest, legacy, quality, ranking
 from ledgerloom.plans.delivery import differing_rows
 from ledgerloom.session import unsorted_partitions
-from ledgerloom.sources.extract_lines import ExtractSet
+from ledgerloom.sources.extract_lines import ExtractSet, clean_lines, file_versions
 from tests.helpers import GOLDEN, Q24, SAVED, landed
 
 
@@ -100,3 +100,8 @@ def test_old_rows_are_laid_out_by_cell_before_they_are_summed(spark, monkeypatch
     assert re.search(r"Exchange hashpartitioning\(source_file#\d+, entity#\d+, entity_code#\d+, category#\d+, 18\), REPARTITION_BY_NUM", plan)
     row = both.filter("legacy_rows > 0").first()
     assert (row.legacy_rows, row.legacy_loads, int(row.legacy_sum), int(row.legacy_data_sum)) == (180, 2, 180, 90)
+
+
+def test_a_file_of_many_megabytes_is_split_over_several_tasks(spark):
+    lines = landed(spark, {"sia_qtd_aprovada_012024.csv": "h;x\n1;2\n3;4"}).withColumn("line", F.repeat("line", F.lit(3_000_000)))
+    assert [r.buckets for r in file_versions(clean_lines(lines)).collect()] == [4]
