@@ -103,5 +103,7 @@ def test_old_rows_are_laid_out_by_cell_before_they_are_summed(spark, monkeypatch
 
 
 def test_a_file_of_many_megabytes_is_split_over_several_tasks(spark):
-    lines = landed(spark, {"sia_qtd_aprovada_012024.csv": "h;x\n1;2\n3;4"}).withColumn("line", F.repeat("line", F.lit(3_000_000)))
-    assert [r.buckets for r in file_versions(clean_lines(lines)).collect()] == [4]
+    line = F.repeat(F.lit("1;"), F.lit(100)).alias("line")
+    name, saved = F.lit("sia_qtd_aprovada_012024.csv").alias("file_name"), F.lit(SAVED).alias("saved_at")
+    lines = spark.range(100_000).select(F.lit("a").alias("folder"), name, saved, F.col("id").cast("int").alias("line_no"), line)
+    assert [r.buckets for r in file_versions(clean_lines(lines)).collect()] == [3]
